@@ -22,7 +22,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
@@ -40,6 +40,10 @@ def _norm(v):
         return dt.datetime(v.year, v.month, v.day)
     if v is pd.NA or v is pd.NaT:
         return None
+    if hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0:
+        return tuple(_norm(x) for x in v.tolist())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "item"):
         return _norm(v.item())
     if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):

@@ -35,7 +35,7 @@ def cast_transactions(raw: DataFrame) -> DataFrame:
     })
 
 
-def _complete() -> Column:
+def keeps_row() -> Column:
     cond = F.lit(True)
     for c in REQUIRED_COLUMNS:
         cond = cond & F.col(c).isNotNull()
@@ -47,7 +47,7 @@ def drop_incomplete(typed: DataFrame) -> DataFrame:
 
     Repeated rows, repeated ids and negative amounts are kept.
     """
-    return typed.filter(_complete())
+    return typed.filter(keeps_row())
 
 
 def enrich(df: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -96,7 +96,7 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     raw = raw.select(*RAW_COLUMNS)
     typed = cast_transactions(raw.select(*RAW_COLUMNS, *[F.col(c).alias(f"__raw_{c}") for c in RAW_COLUMNS]))
     return (
-        typed.filter(~_complete())
+        typed.filter(~keeps_row())
         .select(*[F.col(f"__raw_{c}").alias(c) for c in RAW_COLUMNS], failed_fields().alias("failed_fields"))
     )
 
@@ -105,7 +105,7 @@ def etl_audit(raw: DataFrame) -> DataFrame:
     """One row of raw, dropped and kept counts of a load; raw = dropped + kept."""
     typed = cast_transactions(raw.select(*RAW_COLUMNS))
     return (
-        typed.agg(F.count(F.lit(1)).alias("raw_rows"), F.count_if(_complete()).alias("final_rows"))
+        typed.agg(F.count(F.lit(1)).alias("raw_rows"), F.count_if(keeps_row()).alias("final_rows"))
         .select("raw_rows", (F.col("raw_rows") - F.col("final_rows")).alias("dropped_rows"), "final_rows")
     )
 

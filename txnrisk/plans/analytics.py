@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.operators import clean, profile, reports, risk, rules
+from txnrisk.operators import approx, cardholders, clean, landing, profile, reconcile, reports, risk, rules
+from txnrisk.plans import tables
 from txnrisk.plans.tables import cleaned_transactions, raw_transactions
 
 
@@ -155,3 +156,40 @@ def transactions_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.rejected_rows(raw_transactions(spark, data_dir))
+
+
+def txn_with_home_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cardholders.txn_with_home_country(cleaned_transactions(spark, data_dir), tables.cardholders(spark, data_dir))
+
+
+def home_country_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cardholders.home_country_mismatch(cleaned_transactions(spark, data_dir), tables.cardholders(spark, data_dir))
+
+
+def merchant_category_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile.merchant_category_mismatch(
+        cleaned_transactions(spark, data_dir), tables.merchant_directory(spark, data_dir))
+
+
+def duplicate_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile.duplicate_transaction_ids(cleaned_transactions(spark, data_dir))
+
+
+def landing_lag_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.landing_lag_by_day(cleaned_transactions(spark, data_dir))
+
+
+def landing_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.landing_file_stats(raw_transactions(spark, data_dir))
+
+
+def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_users(cleaned_transactions(spark, data_dir))
+
+
+def approx_daily_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_daily_distinct_users(cleaned_transactions(spark, data_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_amount_quantiles(cleaned_transactions(spark, data_dir))

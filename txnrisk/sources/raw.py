@@ -22,8 +22,13 @@ CSV_WRITE_OPTIONS = {
     "timeZone": "UTC",
     "encoding": "UTF-8",
 }
+# On read, an unquoted empty field is null and a quoted "" is empty text:
+# the null marker is set to text that never occurs, so "" is not taken for it.
+NULL_MARKER = "\u0000null\u0000"
 CSV_READ_OPTIONS = {
     "header": "true",
+    "nullValue": NULL_MARKER,
+    "emptyValue": "",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",

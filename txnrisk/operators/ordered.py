@@ -2,12 +2,13 @@
 
 A window partitioned by user puts all of a user's rows in one task. Card
 holders make a few dozen rows each, but a fleet card can make a large share
-of all rows, so users above ``hot_rows`` rows are split into time buckets:
-the window runs per (user, bucket) and each bucket's first row takes the
-previous row's time from the last row of the user's previous non-empty
-bucket, found from a small per-bucket summary. Ordinary users keep one
-window partition each, and the hot-user list is bounded by construction
-(at most ``rows / hot_rows`` users), so the lookup that finds it is small.
+of all rows. Users with more than ``hot_rows`` rows are found first with one
+aggregate; there can be at most ``rows / hot_rows`` of them, so the list is
+small by construction and is broadcast. Their rows are split into time
+buckets: the window runs per (user, bucket), and each bucket's first row
+takes the previous time from the last row of the user's previous non-empty
+bucket, found from a per-bucket summary of the hot rows only. When no user
+is hot the plan is the plain per-user window.
 """
 
 from __future__ import annotations
@@ -16,6 +17,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def hot_keys(df: DataFrame, key: str, hot_rows: int) -> list:
+    """Keys with more than ``hot_rows`` rows; at most ``count(df) / hot_rows`` of them."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    return [r[0] for r in counts.filter(F.col("__n") > F.lit(hot_rows)).select(key).collect()]
 
 
 def with_previous_time(
@@ -30,17 +38,21 @@ def with_previous_time(
     """Add ``out``: the ``time_col`` of the previous row of the same key.
 
     Rows are ordered by ``time_col`` then ``tie_breakers``; the first row of
-    each key gets null. Rows sharing a time have a gap of zero, so the
-    result does not depend on how ties are broken.
+    each key gets null. Rows sharing a time have a gap of zero, so the gap
+    does not depend on how ties are broken.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    hot = counts.filter(F.col("__n") > F.lit(hot_rows)).select(key, F.lit(True).alias("__hot"))
-    x = df.join(hot, key, "left").withColumn(
+    order = [F.col(time_col), *tie_breakers]
+    hot = hot_keys(df, key, hot_rows)
+    if not hot:
+        return df.withColumn(out, F.lag(time_col).over(Window.partitionBy(key).orderBy(*order)))
+
+    key_type = df.schema[key].dataType
+    hot_df = df.sparkSession.createDataFrame([(k,) for k in hot], T.StructType([T.StructField(key, key_type)]))
+    x = df.join(F.broadcast(hot_df.withColumn("__hot", F.lit(True))), key, "left").withColumn(
         "__bucket",
         F.when(F.col("__hot"), F.floor(F.unix_seconds(F.col(time_col)) / F.lit(bucket_seconds))),
     )
-    w = Window.partitionBy(key, "__bucket").orderBy(F.col(time_col), *tie_breakers)
-    x = x.withColumn("__prev", F.lag(time_col).over(w))
+    x = x.withColumn("__prev", F.lag(time_col).over(Window.partitionBy(key, "__bucket").orderBy(*order)))
     last = (
         x.filter(F.col("__bucket").isNotNull())
         .groupBy(key, "__bucket")

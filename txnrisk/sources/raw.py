@@ -45,13 +45,16 @@ def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
 def read_raw_csv(spark: SparkSession, path: str, landing_columns: bool = True) -> DataFrame:
     """Landed CSV files, every field as text; no type inference.
 
-    Columns are matched by header name, so their order in the files does not
-    matter. With ``landing_columns`` the files carry source_file and a UTC
+    Columns are matched by header name (taken from the files' header), so
+    their order does not matter as long as the files of one read agree. With ``landing_columns`` the files carry source_file and a UTC
     landed_at text, which is typed back to an instant.
     """
     names = RAW_COLUMNS if landing_columns else RAW_COLUMNS[:10]
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in names])
-    df = spark.read.options(**CSV_READ_OPTIONS).option("enforceSchema", "false").schema(schema).csv(path)
+    df = spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "false").csv(path)
+    missing = [c for c in names if c not in df.columns]
+    if missing:
+        raise ValueError(f"landed files lack columns {missing}")
+    df = df.select(*names)
     if landing_columns:
         df = df.withColumn("landed_at", parse_timestamp("landed_at"))
     return df
@@ -63,7 +66,13 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_raw_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a raw zone of CSV files with a header line, readable back without loss."""
+    """Write a raw zone of CSV files with a header line, readable back without loss.
+
+    Landed rows are written in the export's column order, which readers
+    with a fixed schema rely on.
+    """
+    if set(RAW_COLUMNS) <= set(df.columns):
+        df = df.select(*RAW_COLUMNS)
     df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 

@@ -14,6 +14,7 @@ D, U = True, False  # descending / ascending in sort specs
 
 CASES = [
     (A.etl_audit, clean.ETL_AUDIT_SQL, None),
+    (A.raw_column_quality, clean.RAW_COLUMN_QUALITY_SQL, None),
     (A.flag_high_amount, rules.FLAG_HIGH_AMOUNT_SQL, [("amount", D), ("transaction_id", U)]),
     (A.flag_foreign_country, rules.FLAG_FOREIGN_COUNTRY_SQL,
      [("user_id", U), ("timestamp", U), ("transaction_id", U)]),

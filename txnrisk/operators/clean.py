@@ -184,3 +184,27 @@ SELECT (SELECT count(*) FROM raw_txn) AS raw_rows,
        (SELECT count(*) FROM raw_txn) - (SELECT count(*) FROM t) AS dropped_rows,
        (SELECT count(*) FROM t) AS final_rows
 """)
+
+
+# DuckDB statement of the raw column quality report over ``raw_txn``.
+def _quality_sql() -> str:
+    typed = {
+        "timestamp": "CASE WHEN regexp_full_match(\"timestamp\", '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+                     "THEN try_strptime(\"timestamp\", '%Y-%m-%d %H:%M:%S') END IS NULL",
+        "amount": "NOT coalesce(regexp_full_match(amount, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+                  "AND NOT isnan(TRY_CAST(amount AS DOUBLE)), false)",
+        "card_present": "lower(card_present) NOT IN ('true', 't', 'yes', 'y', '1', 'false', 'f', 'no', 'n', '0')",
+        "is_fraud": "lower(is_fraud) NOT IN ('true', 't', 'yes', 'y', '1', 'false', 'f', 'no', 'n', '0')",
+    }
+    parts = []
+    for i, c in enumerate(RAW_COLUMNS):
+        q = f'"{c}"'
+        empty = "0" if c == "landed_at" else f"count_if(coalesce({q} = '', false))"
+        invalid = (f"count_if(coalesce({q} IS NOT NULL AND {q} <> '' AND ({typed[c]}), false))"
+                   if c in typed else "0")
+        parts.append(f"SELECT {i} AS pos, '{c}' AS column_name, CAST(count(*) - count({q}) AS BIGINT) AS null_count, "
+                     f"CAST({empty} AS BIGINT) AS empty_count, CAST({invalid} AS BIGINT) AS invalid_count FROM raw_txn")
+    return "SELECT column_name, null_count, empty_count, invalid_count FROM (\n" + "\nUNION ALL ".join(parts) + "\n) x ORDER BY pos"
+
+
+RAW_COLUMN_QUALITY_SQL = _quality_sql()

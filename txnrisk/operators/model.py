@@ -11,11 +11,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.config import DEFAULT_CONFIG, RiskConfig
@@ -61,7 +59,17 @@ def fraud_classifier_scores(tx: DataFrame, split: dt.datetime = dt.datetime(2024
     finally:
         train.unpersist()
     test = feats.filter(F.col("timestamp") >= cut)
-    return PipelineModel(stages=[assembler, lr]).transform(test).select(
-        "transaction_id", "user_id", "timestamp", "is_fraud",
-        vector_to_array("probability")[1].alias("fraud_score"),
-    )
+    return test.select(
+        "transaction_id", "user_id", "timestamp", "is_fraud", logistic_score(lr).alias("fraud_score"))
+
+
+def logistic_score(lr: LogisticRegressionModel) -> Column:
+    """The model's fraud probability as a column expression over the feature columns.
+
+    The fitted model is a handful of coefficients, so scoring is a plain
+    expression that stays inside code generation.
+    """
+    z = F.lit(float(lr.intercept))
+    for name, w in zip(FEATURES, lr.coefficients.toArray()):
+        z = z + F.lit(float(w)) * F.col(name)
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))

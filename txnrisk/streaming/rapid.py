@@ -13,12 +13,11 @@ never again change a gap and leaves the state.
 
 from __future__ import annotations
 
-import hashlib
-import io
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,7 +31,7 @@ ORDER_COLUMNS = (
     "ts_us", "transaction_id", "amount", "landed_us", "source_file", "merchant", "merchant_category",
     "country", "card_present", "is_fraud", "fraud_reason",
 )
-STATE_SCHEMA = "rows STRING, seq LONG, max_landed_us LONG, pruned BOOLEAN"
+STATE_SCHEMA = "rows BINARY, seq LONG, max_landed_us LONG, pruned BOOLEAN"
 EVENT_SCHEMA = (
     "row_key STRING, version LONG, transaction_id STRING, user_id STRING, ts_us LONG, amount DOUBLE, "
     "country STRING, merchant STRING, mins_since_last_txn DOUBLE, is_rapid BOOLEAN"
@@ -40,18 +39,22 @@ EVENT_SCHEMA = (
 _DAY_US = 86_400_000_000
 
 
-def _plain(v):
-    if v is None or (isinstance(v, float) and np.isnan(v)):
-        return None
-    return v.item() if hasattr(v, "item") else v
-
-
 def _row_keys(rows: pd.DataFrame) -> pd.Series:
     """Digest of a row's content; identical rows share it."""
-    content = rows[list(ORDER_COLUMNS)].astype(object)
-    digests = [hashlib.md5(repr(tuple(_plain(v) for v in r)).encode()).hexdigest()
-               for r in content.itertuples(index=False)]
-    return pd.Series(digests, index=rows.index)
+    content = rows[list(ORDER_COLUMNS)].astype(str)
+    return pd.util.hash_pandas_object(content, index=False).map("{:016x}".format)
+
+
+def _to_bytes(rows: pd.DataFrame) -> bytes:
+    table = pa.Table.from_pandas(rows, preserve_index=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _from_bytes(data: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(pa.py_buffer(data)).read_all().to_pandas()
 
 
 def _gap_minutes(ts_us: np.ndarray, prev_us: np.ndarray) -> np.ndarray:
@@ -72,8 +75,7 @@ def make_state_function(rapid_minutes: float, horizon_days: int):
         new = pd.concat(list(batches), ignore_index=True)
         if state.exists:
             stored, seq, max_landed, pruned = state.get
-            old = pd.read_json(io.StringIO(stored), orient="split", dtype=False, convert_dates=False,
-                               keep_default_dates=False)
+            old = _from_bytes(stored)
         else:
             old, seq, max_landed, pruned = None, 0, None, False
         new = new.assign(
@@ -116,7 +118,7 @@ def make_state_function(rapid_minutes: float, horizon_days: int):
             rows = rows.iloc[older[-1]:].reset_index(drop=True)
             pruned = True
         keep = rows.drop(columns=["fresh"])
-        state.update((keep.to_json(orient="split", index=False), seq, max_landed, bool(pruned)))
+        state.update((_to_bytes(keep), seq, max_landed, bool(pruned)))
         yield events
 
     return update

@@ -42,22 +42,24 @@ def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*RAW_COLUMNS)
 
 
-def read_raw_csv(spark: SparkSession, path: str, landing_columns: bool = True) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Landed CSV files, every field as text; no type inference.
 
     Columns are matched by header name (taken from the files' header), so
-    their order does not matter as long as the files of one read agree. With ``landing_columns`` the files carry source_file and a UTC
-    landed_at text, which is typed back to an instant.
+    their order does not matter as long as the files of one read agree.
+    Files that carry source_file and a UTC landed_at text keep them; files
+    without them get the file's path and modification time.
     """
-    names = RAW_COLUMNS if landing_columns else RAW_COLUMNS[:10]
     df = spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "false").csv(path)
-    missing = [c for c in names if c not in df.columns]
+    missing = [c for c in RAW_COLUMNS[:10] if c not in df.columns]
     if missing:
         raise ValueError(f"landed files lack columns {missing}")
-    df = df.select(*names)
-    if landing_columns:
-        df = df.withColumn("landed_at", parse_timestamp("landed_at"))
-    return df
+    return df.select(
+        *RAW_COLUMNS[:10],
+        F.col("source_file") if "source_file" in df.columns else F.col("_metadata.file_path").alias("source_file"),
+        parse_timestamp("landed_at").alias("landed_at") if "landed_at" in df.columns
+        else F.col("_metadata.file_modification_time").alias("landed_at"),
+    )
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:

@@ -75,3 +75,17 @@ def test_classifier_separates_fraud_on_held_out_rows(spark, data_root):
     assert n1 >= 100
     auc = (s.fraud_score.rank()[pos].sum() - n1 * (n1 + 1) / 2) / (n1 * n0)
     assert auc >= 0.85
+
+
+def test_generated_users_shares(spark):
+    users = generate.generate_users(spark, n_users=20_000, seed=1).toPandas()
+    assert users.user_id.is_unique and users.user_id.str.fullmatch(r"USR[0-9]{8}").all()
+    shares = users.country.value_counts(normalize=True)
+    for code, share in generate.HOME_COUNTRY_SHARES:
+        assert abs(shares[code] - share) <= 0.01
+
+
+def test_generate_over_generated_users(spark, small_dir):
+    users = generate.generate_users(spark, n_users=50, seed=1)
+    df = generate.generate_transactions(spark, users, tables.merchant_directory(spark, small_dir), n=1000)
+    assert df.count() == 1000 and df.select("user_id").distinct().count() <= 50

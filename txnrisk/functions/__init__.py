@@ -5,7 +5,9 @@ so it stays inside whole-stage code generation.
 """
 
 from txnrisk.functions.derive import (
+    add_seconds,
     amount_bucket,
+    cap_amount,
     is_foreign,
     is_high_value,
     is_rapid,
@@ -25,7 +27,7 @@ from txnrisk.functions.text import (
 )
 
 __all__ = [
-    "amount_bucket", "format_count", "format_money", "format_percent", "format_timestamp",
+    "add_seconds", "amount_bucket", "cap_amount", "format_count", "format_money", "format_percent", "format_timestamp",
     "format_user_id", "is_foreign", "is_high_value", "is_rapid", "minutes_between",
     "parse_amount", "parse_flag", "parse_timestamp", "top_reason", "transaction_uuid",
     "utc_date", "utc_hour",

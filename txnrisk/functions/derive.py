@@ -57,3 +57,14 @@ def minutes_between(previous: Column | str, ts: Column | str) -> Column:
 def is_rapid(gap_minutes: Column | str, minutes: float = DEFAULT_CONFIG.rapid_minutes) -> Column:
     """Gap known and strictly under the limit; never null."""
     return F.coalesce(col(gap_minutes) < F.lit(minutes), F.lit(False))
+
+
+def cap_amount(x: Column | str, cap: float = 25_000.0) -> Column:
+    """Cap an amount and round it to cents; a null stays null."""
+    c = col(x)
+    return F.bround(F.when(c > F.lit(cap), F.lit(cap)).otherwise(c), 2)
+
+
+def add_seconds(start: Column | str, n: Column | str) -> Column:
+    """Offset a timestamp by a whole number of seconds."""
+    return F.timestamp_add("SECOND", col(n), col(start))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.config import DEFAULT_CONFIG, RiskConfig
-from txnrisk.functions import transaction_uuid
+from txnrisk.functions import add_seconds, cap_amount, format_user_id, transaction_uuid
 from txnrisk.schema import SOURCE_COLUMNS
 
 _UNIT = 2**53
@@ -45,6 +45,27 @@ def with_dense_index(df: DataFrame, key: str, out: str = "idx", buckets: int = 6
         out, (F.col("__off") + F.col("__r")).cast("long")).drop("__b", "__off", "__r")
 
 
+# Home-country shares of generated card holders.
+HOME_COUNTRY_SHARES = (("US", 0.70), ("UK", 0.10), ("CA", 0.10), ("AU", 0.05), ("DE", 0.05))
+
+
+def generate_users(spark: SparkSession, n_users: int = 5000, seed: int = 42,
+                   shares: tuple[tuple[str, float], ...] = HOME_COUNTRY_SHARES) -> DataFrame:
+    """Card holders with one home country each, as (user_id, country).
+
+    The country is drawn by cumulative shares from a hash of the seed and
+    the user number, so the table is the same at any partitioning.
+    """
+    ids = spark.range(n_users)
+    u = uniform(seed, "home", F.col("id"))
+    country, acc = None, 0.0
+    for code, share in shares[:-1]:
+        acc += share
+        country = F.when(u < acc, F.lit(code)) if country is None else country.when(u < acc, F.lit(code))
+    country = country.otherwise(F.lit(shares[-1][0])) if country is not None else F.lit(shares[-1][0])
+    return ids.select(format_user_id("id").alias("user_id"), country.alias("country"))
+
+
 def _epoch_seconds(ts: dt.datetime) -> int:
     return int(ts.replace(tzinfo=dt.timezone.utc).timestamp())
 
@@ -88,9 +109,9 @@ def generate_transactions(
         transaction_uuid(F.lit(seed), rid).alias("transaction_id"),
         F.floor(uniform(seed, "user", rid) * n_users).cast("long").alias("u_idx"),
         F.floor(uniform(seed, "merchant", rid) * n_merchants).cast("long").alias("m_idx"),
-        F.timestamp_seconds(
-            F.lit(t0) + F.floor(uniform(seed, "time", rid) * (t1 - t0 + 1)).cast("long")).alias("timestamp"),
-        F.bround(F.when(raw_amount > amount_cap, F.lit(amount_cap)).otherwise(raw_amount), 2).alias("amount"),
+        add_seconds(F.timestamp_seconds(F.lit(t0)),
+                    F.floor(uniform(seed, "time", rid) * (t1 - t0 + 1)).cast("long")).alias("timestamp"),
+        cap_amount(raw_amount, amount_cap).alias("amount"),
         (uniform(seed, "card", rid) < card_present_share).alias("card_present"),
     )
     # The merchant list is a fixed reference list; the user table grows with

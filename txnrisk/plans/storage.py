@@ -28,7 +28,7 @@ from txnrisk.sources.processed import (
     save_result_csv,
     scan_period,
 )
-from txnrisk.sources.raw import raw_as_text, read_csv_text, write_raw_csv
+from txnrisk.sources.raw import read_csv_text, write_raw_csv
 
 
 def _load(spark: SparkSession, data_dir: str) -> str:
@@ -133,11 +133,6 @@ def txn_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def raw_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed rows with landed_at as written text (what a CSV export holds)."""
-    return raw_as_text(tables.raw_transactions(spark, data_dir))
-
-
 # DuckDB statements of what the storage jobs return, over the same tables.
 PROCESSED_TABLE_SQL = CLEANED_TRANSACTIONS_SQL
 

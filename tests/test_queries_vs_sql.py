@@ -65,3 +65,23 @@ def test_job_matches_sql(spark, small_dir, odd_dir, job, sql, order, folder):
 def test_column_profile_order(spark, small_dir):
     names = [r.column_name for r in A.column_profile(spark, small_dir).collect()]
     assert names[:3] == ["transaction_id", "user_id", "timestamp"] and len(names) == 19
+
+
+def test_dashboard_tables_equal_the_single_tables(spark, odd_dir):
+    from txnrisk.operators import reports as R
+    from txnrisk.operators import risk as K
+    from txnrisk.plans.tables import cleaned_transactions
+
+    tx = cleaned_transactions(spark, odd_dir)
+    tables = R.dashboard_tables(tx)
+    singles = {
+        "kpis": R.fraud_kpis(tx), "headline": R.kpi_headline(R.fraud_kpis(tx)),
+        "by_reason": R.fraud_by_reason(tx), "reason_share": R.fraud_reason_share(tx),
+        "by_country": R.fraud_by_country(tx), "daily": R.fraud_daily(tx),
+        "leaderboard": K.dashboard_leaderboard(tx),
+    }
+    for name, single in singles.items():
+        a = [tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in tables[name].collect()]
+        b = [tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in single.collect()]
+        assert tables[name].columns == single.columns, name
+        assert a == b, name

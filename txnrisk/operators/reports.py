@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from txnrisk.config import DEFAULT_CONFIG, RiskConfig
 from txnrisk.functions import format_count, format_money, format_percent
 from txnrisk.operators.clean import with_cleaned
-from txnrisk.operators.risk import dashboard_leaderboard
+from txnrisk.session import ensure_checkpoint_dir
+from txnrisk.functions import top_reason
 
 def _fraud() -> Column:
     return F.coalesce(F.col("is_fraud"), F.lit(False))
@@ -123,20 +124,101 @@ def fraud_by_merchant_category(tx: DataFrame) -> DataFrame:
     return _breakdown(tx, "merchant_category").orderBy(F.col("merchant_category").asc_nulls_last())
 
 
+def dashboard_aggregates(tx: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every figure behind the dashboard from one pass over the table.
+
+    One grouping-sets aggregate over (), fraud_reason, country, txn_date and
+    user_id: Spark expands each row once per set and combines the copies
+    map-side, so the table is read once and shuffled once instead of once
+    per dashboard table. ``gid`` tells the sets apart.
+    """
+    fraud = _fraud()
+    keyed = tx.select(
+        "fraud_reason", "country", "txn_date", "user_id", "amount", fraud.alias("__fraud"))
+    f = F.col("__fraud")
+    return keyed.groupingSets(
+        [[], ["fraud_reason"], ["country"], ["txn_date"], ["user_id"]],
+        "fraud_reason", "country", "txn_date", "user_id",
+    ).agg(
+        F.grouping_id().alias("gid"),
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("amount").alias("amount"),
+        F.max("amount").alias("max_amount"),
+        F.count_if(f).alias("fraud_count"),
+        F.sum(F.when(f, F.col("amount"))).alias("fraud_amount"),
+        F.count_if(f & F.col("fraud_reason").isNotNull()).alias("reasoned"),
+        *[F.count_if(f & (F.col("fraud_reason") == F.lit(r))).alias(r) for r in config.reasons],
+    )
+
+
+def _grouping_id(key: str | None) -> int:
+    # grouping_id sets a bit for every grouping column left out of the set,
+    # first column highest.
+    cols = ["fraud_reason", "country", "txn_date", "user_id"]
+    return sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c != key)
+
+
 def dashboard_tables(tx: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
-    """Every table behind the dashboard, by name, all lazy."""
-    kpis = fraud_kpis(tx)
+    """Every table behind the dashboard, by name, all derived from one aggregate.
+
+    The aggregate (a row per user, day, country, reason and one total) is
+    checkpointed to the shared folder, so the transactions are read once
+    and each table is a small query over the saved rows.
+    """
+    ensure_checkpoint_dir(tx.sparkSession)
+    agg = dashboard_aggregates(tx, config).checkpoint(eager=True)
+
+    def part(key: str | None) -> DataFrame:
+        return agg.filter(F.col("gid") == F.lit(_grouping_id(key)))
+
+    kpis = part(None).select(
+        F.col("rows").alias("total_txns"), F.col("fraud_count").alias("total_fraud"),
+        _rate(F.col("fraud_count"), F.col("rows")).alias("fraud_rate"),
+        F.coalesce(F.col("fraud_amount"), F.lit(0.0)).alias("total_fraud_amt"),
+    )
+
+    def fraud_by(key: str) -> DataFrame:
+        return part(key).filter((F.col("fraud_count") > 0) & F.col(key).isNotNull()).select(
+            key, F.col("fraud_count").alias("count"), F.col("fraud_amount").alias("total_amount"))
+
+    by_reason = fraud_by("fraud_reason")
+    share = by_reason.select(
+        "fraud_reason", "count",
+        (F.lit(100.0) * F.col("count") / F.sum("count").over(Window.partitionBy())).alias("share"))
+    daily = part("txn_date").filter(F.col("fraud_count") > 0).select(
+        "txn_date", F.col("fraud_count").alias("fraud_count"), F.col("fraud_amount").alias("fraud_amount"))
+    users = part("user_id").filter(F.col("reasoned") > 0).select(
+        "user_id", F.col("rows").alias("total_transactions"), F.col("amount").alias("total_spend"),
+        F.col("fraud_count").alias("confirmed_fraud"), "max_amount", *config.reasons)
+    top = (
+        users.withColumn("risk_score", risk_score_of(config))
+        .orderBy(F.desc("risk_score"), "user_id").limit(config.dashboard_size)
+    )
+    leaderboard = top.withColumn(
+        "rank", F.row_number().over(Window.orderBy(F.desc("risk_score"), "user_id"))
+    ).select(
+        "rank", "user_id", "total_transactions", "total_spend", "confirmed_fraud", "max_amount", "risk_score",
+        *config.reasons, top_reason([(r, r) for r in config.reasons]).alias("top_reason"),
+    ).orderBy("rank")
     return {
         "kpis": kpis,
         "headline": kpi_headline(kpis),
-        "by_reason": fraud_by_reason(tx),
-        "reason_share": fraud_reason_share(tx),
-        "by_country": fraud_by_country(tx),
-        "daily": fraud_daily(tx),
-        "leaderboard": dashboard_leaderboard(tx, config),
+        "by_reason": by_reason.orderBy(F.desc("count"), "fraud_reason"),
+        "reason_share": share.orderBy(F.desc("count"), "fraud_reason"),
+        "by_country": fraud_by("country").orderBy("total_amount", "country"),
+        "daily": daily.orderBy("txn_date"),
+        "leaderboard": leaderboard,
     }
 
 
+def risk_score_of(config: RiskConfig = DEFAULT_CONFIG) -> Column:
+    """Weighted reason score from columns named after the reasons."""
+    expr = F.lit(0).cast("bigint")
+    for reason, weight in config.reason_weights:
+        expr = expr + F.col(reason) * F.lit(weight)
+    return expr
+
+
 def dashboard_summary(tables: dict[str, DataFrame]) -> DataFrame:
     """All dashboard tables as one long table of (table, row, field, value) text.
 

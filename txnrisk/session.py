@@ -59,6 +59,13 @@ def work_dir(spark: SparkSession) -> str:
     return d
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the shared working folder if nothing is set."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(work_dir(spark))
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared working folder for one run of a job."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")

@@ -39,10 +39,22 @@ EVENT_SCHEMA = (
 _DAY_US = 86_400_000_000
 
 
-def _row_keys(rows: pd.DataFrame) -> pd.Series:
-    """Digest of a row's content; identical rows share it."""
-    content = rows[list(ORDER_COLUMNS)].astype(str)
-    return pd.util.hash_pandas_object(content, index=False).map("{:016x}".format)
+def _row_keys(rows: pd.DataFrame, taken: set[str]) -> list[str]:
+    """Keys unique among a user's rows: id, landing time, file and an occurrence number.
+
+    Rows sharing the first three come from one file, so they arrive in the
+    same micro-batch; the occurrence number tells them apart.
+    """
+    keys = []
+    for tid, landed, source in zip(rows["transaction_id"], rows["landed_us"], rows["source_file"]):
+        base = f"{tid}|{landed}|{source}|"
+        k = 0
+        while f"{base}{k}" in taken:
+            k += 1
+        key = f"{base}{k}"
+        taken.add(key)
+        keys.append(key)
+    return keys
 
 
 def _to_bytes(rows: pd.DataFrame) -> bytes:
@@ -64,7 +76,12 @@ def _gap_minutes(ts_us: np.ndarray, prev_us: np.ndarray) -> np.ndarray:
 
 
 def _sort(rows: pd.DataFrame) -> pd.DataFrame:
-    return rows.sort_values(list(ORDER_COLUMNS), na_position="first", kind="mergesort").reset_index(drop=True)
+    """Rows in rank order: by time, and by the other rank columns only where times tie."""
+    ts = rows["ts_us"].to_numpy(dtype="int64")
+    order = np.argsort(ts, kind="stable")
+    if len(ts) > 1 and (np.diff(ts[order]) == 0).any():
+        return rows.sort_values(list(ORDER_COLUMNS), na_position="first", kind="mergesort").reset_index(drop=True)
+    return rows.iloc[order].reset_index(drop=True)
 
 
 def make_state_function(rapid_minutes: float, horizon_days: int):
@@ -75,21 +92,13 @@ def make_state_function(rapid_minutes: float, horizon_days: int):
         new = pd.concat(list(batches), ignore_index=True)
         if state.exists:
             stored, seq, max_landed, pruned = state.get
-            old = _from_bytes(stored)
+            old = _from_bytes(stored).assign(fresh=False)
+            taken = set(old["row_key"])
         else:
             old, seq, max_landed, pruned = None, 0, None, False
-        new = new.assign(
-            content=_row_keys(new), gap=np.nan, fresh=True,
-        )
-        if old is not None and len(old):
-            old = old.assign(fresh=False)
-            seen = old.groupby("content").size()
-        else:
-            old = None
-            seen = pd.Series(dtype="int64")
-        new["occurrence"] = new.groupby("content").cumcount() + new["content"].map(seen).fillna(0).astype(int)
-        new["row_key"] = new["content"] + "-" + new["occurrence"].astype(str)
-        rows = _sort(pd.concat([old, new], ignore_index=True) if old is not None else new)
+            taken = set()
+        new = new.assign(gap=np.nan, fresh=True, row_key=_row_keys(new, taken))
+        rows = _sort(pd.concat([old, new], ignore_index=True) if old is not None and len(old) else new)
 
         ts = rows["ts_us"].to_numpy(dtype="int64")
         gaps = np.full(len(rows), np.nan)

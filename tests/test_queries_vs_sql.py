@@ -44,6 +44,7 @@ CASES = [
     (A.fraud_by_hour, reports.FRAUD_BY_HOUR_SQL, [("txn_hour", U)]),
     (A.fraud_by_amount_band, reports.FRAUD_BY_AMOUNT_BAND_SQL, None),
     (A.fraud_by_merchant_category, reports.FRAUD_BY_MERCHANT_CATEGORY_SQL, None),
+    (A.merchant_risk_summary, reports.MERCHANT_RISK_SUMMARY_SQL, [("fraud_count", D)]),
     (A.dataset_summary, profile.DATASET_SUMMARY_SQL, None),
     (A.fraud_reason_counts, profile.FRAUD_REASON_COUNTS_SQL, [("count", D), ("fraud_reason", U)]),
     (A.column_profile, profile.COLUMN_PROFILE_SQL, None),

@@ -299,3 +299,41 @@ FRAUD_BY_AMOUNT_BAND_SQL = _breakdown_sql(
     "CASE amount_bucket WHEN '< $50' THEN 0 WHEN '$50–$200' THEN 1 WHEN '$200–$1K' THEN 2 "
     "WHEN '$1K–$5K' THEN 3 ELSE 4 END")
 FRAUD_BY_MERCHANT_CATEGORY_SQL = _breakdown_sql("merchant_category", "merchant_category NULLS LAST")
+
+
+def merchant_risk_summary(tx: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per merchant text (null is a group): volume, labelled fraud, rule-01 hits and card-absent share.
+
+    Lets the fraud team see which merchants attract labelled fraud and
+    high-value or card-absent activity; one aggregate, highest fraud count
+    first.
+    """
+    fraud = _fraud()
+    absent = F.coalesce(~F.col("card_present"), F.lit(False))
+    return (
+        tx.groupBy("merchant")
+        .agg(
+            F.count(F.lit(1)).alias("txn_count"),
+            F.count_if(fraud).alias("fraud_count"),
+            F.coalesce(F.sum(F.when(fraud, F.col("amount"))), F.lit(0.0)).alias("fraud_amount"),
+            F.count_if(F.col("amount") > F.lit(config.high_amount_threshold)).alias("high_amount_hits"),
+            F.count_if(absent).alias("card_absent_count"),
+        )
+        .select(
+            "merchant", "txn_count", "fraud_count",
+            _rate(F.col("fraud_count"), F.col("txn_count")).alias("fraud_rate"), "fraud_amount",
+            "high_amount_hits",
+            _rate(F.col("card_absent_count"), F.col("txn_count")).alias("card_absent_pct"),
+        )
+        .orderBy(F.desc("fraud_count"), F.col("merchant").asc_nulls_last())
+    )
+
+
+MERCHANT_RISK_SUMMARY_SQL = with_cleaned("""
+SELECT merchant, count(*) AS txn_count, CAST(count_if(is_fraud) AS BIGINT) AS fraud_count,
+       100.0 * count_if(is_fraud) / count(*) AS fraud_rate,
+       coalesce(sum(CASE WHEN is_fraud THEN amount END), 0.0) AS fraud_amount,
+       CAST(count_if(amount > 5000) AS BIGINT) AS high_amount_hits,
+       100.0 * count_if(coalesce(NOT card_present, false)) / count(*) AS card_absent_pct
+FROM t GROUP BY merchant ORDER BY fraud_count DESC, merchant NULLS LAST
+""")

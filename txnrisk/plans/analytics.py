@@ -193,3 +193,7 @@ def approx_daily_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_amount_quantiles(cleaned_transactions(spark, data_dir))
+
+
+def merchant_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.merchant_risk_summary(cleaned_transactions(spark, data_dir))

@@ -99,12 +99,12 @@ SELECT user_id, home_country, updated_at, versions FROM (
   SELECT user_id, home_country, updated_at,
          row_number() OVER (PARTITION BY user_id ORDER BY updated_at DESC, home_country ASC NULLS LAST) AS rn,
          count(*) OVER (PARTITION BY user_id) AS versions
-  FROM (SELECT DISTINCT user_id, home_country, updated_at FROM cardholders) d) x
+  FROM (SELECT DISTINCT user_id, home_country, updated_at AT TIME ZONE 'UTC' AS updated_at FROM cardholders) d) x
 WHERE rn = 1
 """
 
 _AS_OF_SQL = """
-, v AS (SELECT DISTINCT user_id, home_country, updated_at FROM cardholders),
+, v AS (SELECT DISTINCT user_id, home_country, updated_at AT TIME ZONE 'UTC' AS updated_at FROM cardholders),
 m AS (
   SELECT t.*, (SELECT v.home_country FROM v WHERE v.user_id = t.user_id AND v.updated_at <= t."timestamp"
                ORDER BY v.updated_at DESC, v.home_country ASC NULLS LAST LIMIT 1) AS home_country

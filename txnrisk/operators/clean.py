@@ -146,7 +146,8 @@ def raw_column_quality(raw: DataFrame) -> DataFrame:
 # independent statement of what the load keeps.
 CLEANED_TRANSACTIONS_SQL = r"""
 SELECT transaction_id, user_id, ts AS "timestamp", amt AS amount, merchant, merchant_category,
-       country, cp AS card_present, fr AS is_fraud, fraud_reason, source_file, landed_at,
+       country, cp AS card_present, fr AS is_fraud, fraud_reason, source_file,
+       landed_at AT TIME ZONE 'UTC' AS landed_at,
        CAST(ts AS DATE) AS txn_date,
        CAST(year(ts) AS VARCHAR) AS txn_year,
        CAST(month(ts) AS VARCHAR) AS txn_month,

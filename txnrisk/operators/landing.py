@@ -67,7 +67,8 @@ FROM t GROUP BY txn_date ORDER BY txn_date
 """)
 
 LANDING_FILE_STATS_SQL = with_cleaned("""
-, r AS (SELECT source_file, max(landed_at) AS landed_at, count(*) AS raw_rows FROM raw_txn GROUP BY source_file),
+, r AS (SELECT source_file, max(landed_at) AT TIME ZONE 'UTC' AS landed_at, count(*) AS raw_rows
+      FROM raw_txn GROUP BY source_file),
 k AS (SELECT source_file, count(*) AS kept_rows, min("timestamp") AS first_event, max("timestamp") AS last_event,
              list_sort(list(DISTINCT txn_year || '-' || txn_month)) AS months
       FROM t GROUP BY source_file)

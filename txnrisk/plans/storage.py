@@ -152,7 +152,7 @@ FROM raw_txn
 
 REJECTED_ROWS_SQL = r"""
 SELECT * FROM (
-  SELECT r.*,
+  SELECT r.* REPLACE (landed_at AT TIME ZONE 'UTC' AS landed_at),
     list_filter([
       CASE WHEN transaction_id IS NULL THEN 'transaction_id' END,
       CASE WHEN user_id IS NULL THEN 'user_id' END,

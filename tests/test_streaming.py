@@ -57,3 +57,14 @@ def test_late_row_between_two_earlier_rows_updates_their_gaps(spark, tmp_path):
     assert sorted(map(tuple, got[key].values.tolist())) == sorted(map(tuple, want[key].values.tolist()))
     assert sorted(got.transaction_id) == ["b", "c", "w", "y"]
     assert dict(zip(got.transaction_id, got.mins_since_last_txn))["c"] == 7.0
+
+
+def test_stream_rapid_succession_with_hot_cards_split_by_minute(spark, odd_dir):
+    import dataclasses
+
+    from txnrisk.config import DEFAULT_CONFIG
+
+    # With a low threshold the busiest cards are keyed per minute.
+    cfg = dataclasses.replace(DEFAULT_CONFIG, hot_key_rows=100)
+    got = streams.stream_rapid_succession(spark, odd_dir, cfg)
+    assert_same(got, duck(odd_dir), rules.FLAG_RAPID_SUCCESSION_SQL)

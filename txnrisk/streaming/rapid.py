@@ -2,7 +2,11 @@
 
 State is kept per user (``applyInPandasWithState``): the user's rows of the
 last ``horizon`` of landing time, plus the last row before that, each with
-its current gap. A micro-batch merges the user's new rows into that ordered
+its current gap. Cards known to be hot are keyed per (card, minute) instead,
+so no key or task holds a hot card's history; each of their minutes also
+reports its first row and last time, which links the minutes when the
+alerts are read, and a minute's state is dropped once the event-time
+watermark is a horizon past it. A micro-batch merges the user's new rows into that ordered
 list, recomputes the gaps, and emits a new version of every row whose gap
 is new or changed, so a late row that falls between two earlier ones also
 updates the gap of the row after it. The sink is an append-only log of row
@@ -18,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -32,10 +36,15 @@ ORDER_COLUMNS = (
     "country", "card_present", "is_fraud", "fraud_reason",
 )
 STATE_SCHEMA = "rows BINARY, seq LONG, max_landed_us LONG, pruned BOOLEAN"
+# Row events carry a row's current gap; bucket events (hot cards only) carry
+# a time bucket's first row and last time, used to link buckets.
 EVENT_SCHEMA = (
-    "row_key STRING, version LONG, transaction_id STRING, user_id STRING, ts_us LONG, amount DOUBLE, "
-    "country STRING, merchant STRING, mins_since_last_txn DOUBLE, is_rapid BOOLEAN"
+    "kind STRING, row_key STRING, version LONG, transaction_id STRING, user_id STRING, ts_us LONG, "
+    "amount DOUBLE, country STRING, merchant STRING, mins_since_last_txn DOUBLE, is_rapid BOOLEAN, "
+    "bucket LONG, last_us LONG, first_key STRING"
 )
+# Bucket of rows of ordinary card holders: one state key per holder.
+WHOLE = -1
 _DAY_US = 86_400_000_000
 
 
@@ -84,12 +93,20 @@ def _sort(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.iloc[order].reset_index(drop=True)
 
 
-def make_state_function(rapid_minutes: float, horizon_days: int):
-    """The per-user update for ``applyInPandasWithState``."""
+def make_state_function(rapid_minutes: float, horizon_days: int, bucket_seconds: int = 60):
+    """The per-key update for ``applyInPandasWithState``."""
     horizon_us = horizon_days * _DAY_US
+    bucket_us = bucket_seconds * 1_000_000
 
     def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(batches), ignore_index=True)
+        parts = list(batches)
+        if state.hasTimedOut or not parts:
+            # A hot card's time bucket older than the lateness horizon: no row
+            # can reach it any more.
+            state.remove()
+            return
+        user, bucket = key[0], int(key[1])
+        new = pd.concat(parts, ignore_index=True)
         if state.exists:
             stored, seq, max_landed, pruned = state.get
             old = _from_bytes(stored).assign(fresh=False)
@@ -113,11 +130,22 @@ def make_state_function(rapid_minutes: float, horizon_days: int):
 
         out = rows[changed]
         events = pd.DataFrame({
-            "row_key": out["row_key"], "version": seq, "transaction_id": out["transaction_id"],
-            "user_id": key[0], "ts_us": out["ts_us"], "amount": out["amount"], "country": out["country"],
+            "kind": "row", "row_key": out["row_key"], "version": seq, "transaction_id": out["transaction_id"],
+            "user_id": user, "ts_us": out["ts_us"], "amount": out["amount"], "country": out["country"],
             "merchant": out["merchant"], "mins_since_last_txn": out["gap"],
             "is_rapid": (out["gap"] < rapid_minutes).fillna(False).astype(bool),
+            "bucket": bucket, "last_us": None, "first_key": None,
         })
+        if bucket != WHOLE:
+            summary = pd.DataFrame([{
+                "kind": "bucket", "row_key": f"bucket:{bucket}", "version": seq, "transaction_id": None,
+                "user_id": user, "ts_us": int(ts[0]), "amount": None, "country": None, "merchant": None,
+                "mins_since_last_txn": None, "is_rapid": False, "bucket": bucket, "last_us": int(ts[-1]),
+                "first_key": rows["row_key"].iloc[0],
+            }])
+            events = pd.concat([events, summary], ignore_index=True)
+            # Drop the bucket once the event-time watermark is a horizon past it.
+            state.setTimeoutTimestamp(int((bucket + 1) * bucket_us // 1000 + horizon_us // 1000))
 
         landed = new["landed_us"].max()
         max_landed = int(landed if max_landed is None else max(max_landed, landed))
@@ -133,18 +161,30 @@ def make_state_function(rapid_minutes: float, horizon_days: int):
     return update
 
 
-def rapid_events(tx_stream: DataFrame, config: RiskConfig = DEFAULT_CONFIG, lateness_days: int = 30,
-                 margin_days: int = 2) -> DataFrame:
-    """Versions of per-row gap results for a cleaned stream, keyed by row."""
-    rows = tx_stream.select(
-        "user_id", F.unix_micros("timestamp").alias("ts_us"), "transaction_id", "amount",
+def rapid_events(tx_stream: DataFrame, config: RiskConfig = DEFAULT_CONFIG, hot_users: DataFrame | None = None,
+                 lateness_days: int = 30, margin_days: int = 2, bucket_seconds: int = 60) -> DataFrame:
+    """Versions of per-row gap results for a cleaned stream, keyed by row.
+
+    ``hot_users`` (a bounded list of user_id, fixed for the life of the
+    checkpoint) names cards whose rows are keyed per time bucket instead of
+    per card, so no state key or task holds a hot card's whole history.
+    """
+    horizon_days = lateness_days + margin_days
+    rows = tx_stream.withWatermark("timestamp", f"{horizon_days} days").select(
+        "user_id", "timestamp", F.unix_micros("timestamp").alias("ts_us"), "transaction_id", "amount",
         F.unix_micros("landed_at").alias("landed_us"), "source_file", "merchant", "merchant_category",
         "country", "card_present", "is_fraud", "fraud_reason",
     )
+    if hot_users is not None:
+        rows = rows.join(F.broadcast(hot_users.select("user_id", F.lit(True).alias("__hot"))), "user_id", "left")
+        bucket = F.when(F.col("__hot"), F.floor(F.col("ts_us") / F.lit(bucket_seconds * 1_000_000)))
+        rows = rows.withColumn("bucket", F.coalesce(bucket, F.lit(WHOLE)).cast("long")).drop("__hot")
+    else:
+        rows = rows.withColumn("bucket", F.lit(WHOLE).cast("long"))
     ship_package(tx_stream.sparkSession)
-    fn = make_state_function(config.rapid_minutes, lateness_days + margin_days)
-    return rows.groupBy("user_id").applyInPandasWithState(
-        fn, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    fn = make_state_function(config.rapid_minutes, horizon_days, bucket_seconds)
+    return rows.groupBy("user_id", "bucket").applyInPandasWithState(
+        fn, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def append_events(events: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -159,13 +199,31 @@ def append_events(events: DataFrame, path: str, checkpoint: str, available_now:
     return q
 
 
-def current_rapid_alerts(events: DataFrame) -> DataFrame:
-    """The latest version of each row, kept when rapid, in the batch rule's columns."""
-    latest = events.groupBy("row_key").agg(F.max_by(F.struct(*[c for c in events.columns if c != "row_key"]),
-                                                     F.col("version")).alias("r")).select("r.*")
-    return latest.filter(F.col("is_rapid")).select(
+def current_rapid_alerts(events: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The latest version of each row, kept when rapid, in the batch rule's columns.
+
+    For hot cards, the first row of each time bucket takes its gap from the
+    last time of the card's previous non-empty bucket (a window over the
+    card's bucket summaries, one row per bucket).
+    """
+    keys = ["user_id", "row_key"]
+    latest = events.groupBy(*keys).agg(
+        F.max_by(F.struct(*[c for c in events.columns if c not in keys]), F.col("version")).alias("r")
+    ).select(*keys, "r.*")
+    rows = latest.filter(F.col("kind") == "row")
+    buckets = latest.filter(F.col("kind") == "bucket")
+    links = buckets.select(
+        "user_id", F.col("first_key").alias("row_key"),
+        F.lag("last_us").over(Window.partitionBy("user_id").orderBy("bucket")).alias("prev_last_us"),
+    )
+    gap = F.coalesce(
+        F.col("mins_since_last_txn"),
+        F.round((F.col("ts_us") - F.col("prev_last_us")) / F.lit(60_000_000.0), 2),
+    )
+    joined = rows.join(links, keys, "left").withColumn("gap", gap)
+    return joined.filter(F.coalesce(F.col("gap") < F.lit(config.rapid_minutes), F.lit(False))).select(
         "transaction_id", "user_id", F.timestamp_micros("ts_us").alias("timestamp"), "amount", "country",
-        "merchant", "mins_since_last_txn", F.lit(True).alias("is_rapid_succession"),
+        "merchant", F.col("gap").alias("mins_since_last_txn"), F.lit(True).alias("is_rapid_succession"),
         F.lit("RAPID_SUCCESSION").alias("fraud_reason"), F.lit(1).alias("is_fraud"),
     )
 

@@ -22,6 +22,7 @@ CASES = [
      [("user_id", U), ("timestamp", U), ("transaction_id", U)]),
     (A.flag_rapid_succession, rules.FLAG_RAPID_SUCCESSION_SQL,
      [("user_id", U), ("timestamp", U), ("transaction_id", U)]),
+    (A.velocity_alerts, rules.VELOCITY_ALERTS_SQL, [("user_id", U), ("timestamp", U), ("transaction_id", U)]),
     (A.rule_alerts_combined, rules.RULE_ALERTS_COMBINED_SQL, None),
     (A.rule_label_agreement, rules.RULE_LABEL_AGREEMENT_SQL, None),
     (A.high_risk_leaderboard, risk.HIGH_RISK_LEADERBOARD_SQL, [("risk_score", D), ("user_id", U)]),

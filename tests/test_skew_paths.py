@@ -37,3 +37,9 @@ def test_hot_keys_are_bounded_by_row_count(spark, odd_dir):
     n = tx.count()
     for threshold in (10, 100, 1000):
         assert len(hot_keys(tx, "user_id", threshold)) <= n // threshold
+
+
+def test_velocity_rule_with_hot_users_matches_sql(spark, odd_dir):
+    cfg = dataclasses.replace(DEFAULT_CONFIG, hot_key_rows=100)
+    tx = tables.cleaned_transactions(spark, odd_dir, cfg)
+    assert_same(rules.velocity_alerts(tx, config=cfg), duck(odd_dir), rules.VELOCITY_ALERTS_SQL)

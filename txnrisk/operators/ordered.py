@@ -65,3 +65,43 @@ def with_previous_time(
     return joined.withColumn(out, F.coalesce(F.col("__prev"), F.col("__bridge"))).drop(
         "__hot", "__bucket", "__prev", "__bridge"
     )
+
+
+def with_recent_count(
+    df: DataFrame,
+    key: str,
+    time_col: str,
+    seconds: int,
+    out: str,
+    hot_rows: int,
+) -> DataFrame:
+    """Add ``out``: rows of the same key whose time lies in [t - seconds, t].
+
+    Ordinary keys use a range window per key. Hot keys (more than
+    ``hot_rows`` rows; few by construction) are cut into blocks of
+    ``seconds``; each hot row is counted in its own block and copied once
+    into the next block as context, so every window of ``seconds`` lies
+    inside one (key, block) partition and no task holds a whole hot key.
+    """
+    secs = F.unix_seconds(F.col(time_col))
+    hot = hot_keys(df, key, hot_rows)
+    if not hot:
+        w = Window.partitionBy(key).orderBy(secs).rangeBetween(-seconds, 0)
+        return df.withColumn(out, F.count(F.lit(1)).over(w))
+
+    key_type = df.schema[key].dataType
+    hot_df = df.sparkSession.createDataFrame([(k,) for k in hot], T.StructType([T.StructField(key, key_type)]))
+    x = df.join(F.broadcast(hot_df.withColumn("__hot", F.lit(True))), key, "left").withColumn(
+        "__secs", secs)
+    block = F.floor(F.col("__secs") / F.lit(seconds))
+    own = x.withColumn("__block", F.when(F.col("__hot"), block)).withColumn("__own", F.lit(True))
+    # Context copies of hot rows, one block later; counted, never returned.
+    context = (
+        x.filter(F.col("__hot"))
+        .withColumn("__block", block + 1)
+        .withColumn("__own", F.lit(False))
+    )
+    both = own.unionByName(context)
+    w = Window.partitionBy(key, "__block").orderBy("__secs").rangeBetween(-seconds, 0)
+    counted = both.withColumn(out, F.count(F.lit(1)).over(w))
+    return counted.filter(F.col("__own")).drop("__hot", "__secs", "__block", "__own")

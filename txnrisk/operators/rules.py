@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from txnrisk.config import DEFAULT_CONFIG, RiskConfig
 from txnrisk.functions import is_rapid, minutes_between
 from txnrisk.operators.clean import with_cleaned
-from txnrisk.operators.ordered import with_previous_time
+from txnrisk.operators.ordered import with_previous_time, with_recent_count
 
 
 def flag_high_amount(tx: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -97,6 +97,25 @@ def flag_rapid_succession(tx: DataFrame, config: RiskConfig = DEFAULT_CONFIG) ->
     )
 
 
+def velocity_alerts(tx: DataFrame, window_minutes: int = 10, min_count: int = 3,
+                    config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Transactions that bring a card to ``min_count`` or more rows within ``window_minutes``.
+
+    The count for a row covers the card's rows timed from ``window_minutes``
+    before it up to its own time, itself and rows at the same time
+    included. A velocity rule beside rapid succession, which looks at one
+    gap only.
+    """
+    counted = with_recent_count(tx, "user_id", "timestamp", window_minutes * 60, "txns_in_window",
+                                config.hot_key_rows)
+    return (
+        counted.filter(F.col("txns_in_window") >= F.lit(min_count))
+        .select("transaction_id", "user_id", "timestamp", "amount", "merchant", "country", "txns_in_window",
+                F.lit("VELOCITY").alias("rule"))
+        .orderBy("user_id", "timestamp", "transaction_id")
+    )
+
+
 def rule_alerts_combined(tx: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per rule hit of the three rules, tagged with the rule name."""
     cols = ["transaction_id", "user_id", "timestamp", "amount"]
@@ -187,6 +206,17 @@ FROM gaps WHERE mins_since_last_txn IS NOT NULL AND mins_since_last_txn < 10
 ORDER BY user_id, "timestamp", transaction_id
 """)
 
+VELOCITY_ALERTS_SQL = with_cleaned("""
+SELECT * FROM (
+  SELECT transaction_id, user_id, "timestamp", amount, merchant, country,
+         count(*) OVER (PARTITION BY user_id ORDER BY epoch("timestamp")
+                        RANGE BETWEEN 600 PRECEDING AND CURRENT ROW) AS txns_in_window,
+         'VELOCITY' AS rule
+  FROM t) x
+WHERE txns_in_window >= 3
+ORDER BY user_id, "timestamp", transaction_id
+""")
+
 RULE_ALERTS_COMBINED_SQL = with_cleaned(f""", {_GAPS_SQL}
 SELECT 'HIGH_AMOUNT' AS rule, transaction_id, user_id, "timestamp", amount, country FROM t WHERE amount > 5000
 UNION ALL

@@ -197,3 +197,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.merchant_risk_summary(cleaned_transactions(spark, data_dir))
+
+
+def velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rules.velocity_alerts(cleaned_transactions(spark, data_dir))

@@ -35,6 +35,7 @@ CASES = [
     (A.user_risk_score, risk.USER_RISK_SCORE_SQL, None),
     (A.user_activity_span, risk.USER_ACTIVITY_SPAN_SQL, None),
     (A.fraud_reason_pivot, risk.FRAUD_REASON_PIVOT_SQL, None),
+    (A.user_daily_spend_spike, risk.DAILY_SPEND_SPIKES_SQL, [("user_id", U), ("txn_date", U)]),
     (A.fraud_kpis, reports.FRAUD_KPIS_SQL, None),
     (A.kpi_headline, reports.KPI_HEADLINE_SQL, None),
     (A.fraud_by_reason, reports.FRAUD_BY_REASON_SQL, [("count", D), ("fraud_reason", U)]),

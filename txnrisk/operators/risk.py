@@ -153,6 +153,32 @@ def high_risk_leaderboard(tx: DataFrame, config: RiskConfig = DEFAULT_CONFIG, li
     )
 
 
+def daily_spend_spikes(tx: DataFrame, trailing_days: int = 30, factor: float = 3.0) -> DataFrame:
+    """Card-days whose spend is at least ``factor`` times the card's trailing daily average.
+
+    The trailing average is the card's spend over the ``trailing_days``
+    calendar days before, divided by that many days (days without spend
+    count as zero); days with no earlier spend in that span are not
+    compared. Rows are aggregated per (card, day) first, so the window runs
+    over one row per active day, never over a card's raw rows.
+    """
+    days = tx.groupBy("user_id", "txn_date").agg(
+        F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("day_spend"))
+    w = (
+        Window.partitionBy("user_id")
+        .orderBy(F.unix_date("txn_date"))
+        .rangeBetween(-trailing_days, -1)
+    )
+    trailing = days.withColumn("trailing_avg", F.sum("day_spend").over(w) / F.lit(float(trailing_days)))
+    return (
+        trailing.filter(F.col("trailing_avg") > 0)
+        .withColumn("spike_ratio", F.col("day_spend") / F.col("trailing_avg"))
+        .filter(F.col("spike_ratio") >= F.lit(factor))
+        .select("user_id", "txn_date", "txn_count", "day_spend", "trailing_avg", "spike_ratio")
+        .orderBy("user_id", "txn_date")
+    )
+
+
 def fraud_reason_pivot(tx: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """User by reason counts of labelled fraud with a reason, zero-filled.
 
@@ -275,6 +301,18 @@ SELECT * FROM profile WHERE confirmed_fraud_count > 0
 ORDER BY risk_score DESC, user_id LIMIT 500
 """)
 
+DAILY_SPEND_SPIKES_SQL = with_cleaned("""
+, d AS (SELECT user_id, txn_date, count(*) AS txn_count, sum(amount) AS day_spend FROM t GROUP BY user_id, txn_date),
+w AS (
+  SELECT *, sum(day_spend) OVER (PARTITION BY user_id ORDER BY txn_date
+                                 RANGE BETWEEN INTERVAL 30 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING) / 30.0
+            AS trailing_avg
+  FROM d)
+SELECT user_id, txn_date, txn_count, day_spend, trailing_avg, day_spend / trailing_avg AS spike_ratio
+FROM w WHERE trailing_avg > 0 AND day_spend / trailing_avg >= 3.0
+ORDER BY user_id, txn_date
+""")
+
 FRAUD_REASON_PIVOT_SQL = with_cleaned("""
 SELECT user_id,
        CAST(count_if(coalesce(fraud_reason = 'HIGH_AMOUNT', false)) AS BIGINT) AS "HIGH_AMOUNT",

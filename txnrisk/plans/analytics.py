@@ -201,3 +201,7 @@ def merchant_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.velocity_alerts(cleaned_transactions(spark, data_dir))
+
+
+def user_daily_spend_spike(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk.daily_spend_spikes(cleaned_transactions(spark, data_dir))

@@ -219,15 +219,28 @@ def risk_score_of(config: RiskConfig = DEFAULT_CONFIG) -> Column:
     return expr
 
 
+# Row order of each dashboard table, as (column, descending) pairs.
+DASHBOARD_ORDER = {
+    "kpis": [],
+    "headline": [],
+    "by_reason": [("count", True), ("fraud_reason", False)],
+    "reason_share": [("count", True), ("fraud_reason", False)],
+    "by_country": [("total_amount", False), ("country", False)],
+    "daily": [("txn_date", False)],
+    "leaderboard": [("rank", False)],
+}
+
+
 def dashboard_summary(tables: dict[str, DataFrame]) -> DataFrame:
     """All dashboard tables as one long table of (table, row, field, value) text.
 
-    Lets a job write or return the whole dashboard at once; each table is
-    small, so the union is small.
+    Rows are numbered in each table's own order. Lets a job write or return
+    the whole dashboard at once; each table is small, so the union is small.
     """
     parts = []
     for name, df in tables.items():
-        ordered = df.withColumn("__row", F.row_number().over(Window.orderBy(*[F.col(c) for c in df.columns[:1]])))
+        order = [F.desc(c) if desc else F.asc(c) for c, desc in DASHBOARD_ORDER.get(name, [])] or [F.lit(1)]
+        ordered = df.withColumn("__row", F.row_number().over(Window.orderBy(*order)))
         fields = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in df.columns)
         parts.append(ordered.selectExpr(
             f"'{name}' AS table_name", "__row AS row_number",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.operators.clean import with_cleaned
@@ -47,19 +47,14 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     """One row per transaction id: the latest landed, then largest amount, then smallest file.
 
     Rows still tied are told apart by their other columns (nulls first), so
-    the choice never depends on row order. A ``min_by`` aggregate over a
-    ranking struct, combined map-side, so a much-repeated id costs no more
-    than others.
+    the choice never depends on row order. A top-1 window: Spark keeps each
+    task's best row per id before the shuffle (a partial group limit), so a
+    much-repeated id sends one row per task, not all its copies.
     """
-    rank = F.struct(
-        F.coalesce(-F.unix_micros("landed_at"), F.lit(2**62)).alias("newest"),
-        (-F.col("amount")).alias("largest"),
-        F.col("source_file").alias("file"),
-        *[F.col(c) for c in _TIE_COLUMNS],
-    )
-    return rows.groupBy("transaction_id").agg(
-        F.min_by(F.struct(*PROCESSED_COLUMNS), rank).alias("r")
-    ).select("r.*")
+    order = [F.col("landed_at").desc_nulls_last(), F.col("amount").desc_nulls_last(),
+             F.col("source_file").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in _TIE_COLUMNS]]
+    ranked = rows.withColumn("__rn", F.row_number().over(Window.partitionBy("transaction_id").orderBy(*order)))
+    return ranked.filter(F.col("__rn") == 1).select(*PROCESSED_COLUMNS)
 
 
 def upsert_latest(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from txnrisk.functions import parse_timestamp
 from txnrisk.schema import RAW_COLUMNS
@@ -76,9 +75,3 @@ def write_raw_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     if set(RAW_COLUMNS) <= set(df.columns):
         df = df.select(*RAW_COLUMNS)
     df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
-
-
-def raw_as_text(raw: DataFrame) -> DataFrame:
-    """Raw rows with the landing time as its written text."""
-    return raw.select(*[F.col(c) for c in RAW_COLUMNS[:-1]],
-                      F.date_format(F.col("landed_at"), "yyyy-MM-dd HH:mm:ss").alias("landed_at"))

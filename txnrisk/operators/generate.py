@@ -114,9 +114,9 @@ def generate_transactions(
         cap_amount(raw_amount, amount_cap).alias("amount"),
         (uniform(seed, "card", rid) < card_present_share).alias("card_present"),
     )
-    # The merchant list is a fixed reference list; the user table grows with
-    # the data, so its join is left to the planner.
-    out = base.join(u_idx, "u_idx").join(F.broadcast(m_idx), "m_idx")
+    # Both lookups are equi-joins on a dense index; adaptive execution
+    # broadcasts the merchant list on its measured size.
+    out = base.join(u_idx, "u_idx").join(m_idx, "m_idx")
     return out.select(
         "transaction_id", "user_id", "timestamp", "amount", "merchant", "merchant_category", "country",
         "card_present", F.lit(False).alias("is_fraud"), F.lit("NONE").alias("fraud_reason"),

@@ -12,14 +12,14 @@ from txnrisk.schema import PROCESSED_COLUMNS
 def merchant_category_mismatch(tx: DataFrame, directory: DataFrame) -> DataFrame:
     """(merchant, category) pairs of the transactions that the directory does not list.
 
-    Pairs are aggregated first, so only distinct pairs meet the directory.
-    The directory is a fixed reference list (tens of rows), so it is
-    broadcast; ``directory_category`` is the listed category of that
-    merchant name, null when the name is not listed.
+    Pairs are aggregated first, so only distinct pairs meet the directory;
+    adaptive execution broadcasts whichever side its measured size allows.
+    ``directory_category`` is the listed category of that merchant name,
+    null when the name is not listed.
     """
     pairs = tx.groupBy("merchant", "merchant_category").agg(F.count(F.lit(1)).alias("rows"))
-    d = F.broadcast(directory.select(F.col("merchant").alias("d_merchant"),
-                                     F.col("merchant_category").alias("directory_category")))
+    d = directory.select(F.col("merchant").alias("d_merchant"),
+                         F.col("merchant_category").alias("directory_category"))
     joined = pairs.join(d, pairs["merchant"] == d["d_merchant"], "left")
     listed = F.coalesce(F.col("merchant_category") == F.col("directory_category"), F.lit(False))
     return joined.filter(~listed).select("merchant", "merchant_category", "directory_category", "rows")

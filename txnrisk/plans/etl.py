@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from txnrisk.operators.clean import process
 from txnrisk.sources.processed import register_processed, write_processed
 from txnrisk.sources.raw import read_raw_csv, read_raw_table
 
+log = logging.getLogger(__name__)
+
 
 def load_processed(raw: DataFrame, processed_path: str, config: RiskConfig = DEFAULT_CONFIG) -> dict:
     """Clean, type and enrich ``raw`` and replace the processed table with it.
@@ -30,7 +33,9 @@ def load_processed(raw: DataFrame, processed_path: str, config: RiskConfig = DEF
     tx = process(observed, config).observe(final_obs, F.count(F.lit(1)).alias("n"))
     write_processed(tx, processed_path, mode="overwrite")
     raw_rows, final_rows = raw_obs.get["n"], final_obs.get["n"]
-    return {"raw_rows": raw_rows, "dropped_rows": raw_rows - final_rows, "final_rows": final_rows}
+    counts = {"raw_rows": raw_rows, "dropped_rows": raw_rows - final_rows, "final_rows": final_rows}
+    log.info("loaded %s: %s", processed_path, counts)
+    return counts
 
 
 def run_etl(spark: SparkSession, raw_path: str, processed_path: str, raw_format: str = "csv",

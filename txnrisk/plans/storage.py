@@ -38,8 +38,10 @@ def _load(spark: SparkSession, data_dir: str) -> str:
 
 
 def etl_load_processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all landed rows into a new processed table; return it as stored."""
-    return read_processed_table(spark, _load(spark, data_dir))
+    """Load all landed rows into a new processed table, register it as ``processed``; return it as stored."""
+    path = _load(spark, data_dir)
+    register_table(spark, path, "processed")
+    return read_processed_table(spark, path)
 
 
 def read_processed(spark: SparkSession, data_dir: str) -> DataFrame:

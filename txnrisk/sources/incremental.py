@@ -14,6 +14,7 @@ One loader at a time should write a given table.
 
 from __future__ import annotations
 
+import logging
 import os
 import time
 import uuid
@@ -28,6 +29,8 @@ from txnrisk.operators.clean import process
 from txnrisk.schema import PROCESSED_COLUMNS
 from txnrisk.sources.processed import read_processed, write_processed
 
+log = logging.getLogger(__name__)
+
 BATCH_SCHEMA = T.StructType([T.StructField("load_batch", T.StringType())])
 LEDGER_SCHEMA = T.StructType([
     T.StructField("load_batch", T.StringType()),
@@ -84,6 +87,7 @@ def load_new_files(spark: SparkSession, landed: DataFrame, table_path: str,
     batch = _new_batch_id()
     counts = write_batch(new, table_path, batch, config)
     commit_batch(new, table_path, batch)
+    log.info("committed batch %s to %s: %s", batch, table_path, counts)
     return counts
 
 

@@ -30,7 +30,6 @@ def small_dir(data_root):
 
 @pytest.fixture(scope="session")
 def odd_dir(data_root):
-    # The "odd" folder sits next to the scale folders and holds the same
-    # tables with nulls, repeated rows and repeated keys.
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+    # Beside the scale folders: the same tables with nulls, repeated rows
+    # and repeated keys.
+    return os.path.join(data_root, "odd")

@@ -65,6 +65,6 @@ def test_stream_rapid_succession_with_hot_cards_split_by_minute(spark, odd_dir):
     from txnrisk.config import DEFAULT_CONFIG
 
     # With a low threshold the busiest cards are keyed per minute.
-    cfg = dataclasses.replace(DEFAULT_CONFIG, hot_key_rows=100)
+    cfg = dataclasses.replace(DEFAULT_CONFIG, hot_key_rows=100, hot_key_tasks=100_000)
     got = streams.stream_rapid_succession(spark, odd_dir, cfg)
     assert_same(got, duck(odd_dir), rules.FLAG_RAPID_SUCCESSION_SQL)

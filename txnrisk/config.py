@@ -34,9 +34,12 @@ class RiskConfig:
     dashboard_size: int = 20
     # Countries that generated foreign-country fraud uses.
     fraud_countries: tuple[str, ...] = ("NG", "RU", "CN", "BR", "PK", "UA", "RO", "VN", "KE", "GH")
-    # A user with more rows than this is treated as a hot key: per-user
-    # ordered work for it is split by time so no single task holds it.
-    hot_key_rows: int = 2_000_000
+    # A user with more rows than this, and more than twice a task's fair
+    # share (rows / tasks), is a hot key: per-user ordered work for it is
+    # split by time so no single task holds it. Tasks default to the
+    # session's shuffle partitions.
+    hot_key_rows: int = 100_000
+    hot_key_tasks: int | None = None
 
     @property
     def reasons(self) -> tuple[str, ...]:

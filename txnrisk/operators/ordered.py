@@ -2,9 +2,10 @@
 
 A window partitioned by user puts all of a user's rows in one task. Card
 holders make a few dozen rows each, but a fleet card can make a large share
-of all rows. Users with more than ``hot_rows`` rows are found first with one
-aggregate; there can be at most ``rows / hot_rows`` of them, so the list is
-small by construction and is broadcast. Their rows are split into time
+of all rows. Users with more than ``hot_rows`` rows and more than twice a
+task's fair share are found first with one aggregate; there can be at most
+``rows / hot_rows`` of them, and at most half as many as shuffle
+partitions, so the list is small by construction and is broadcast. Their rows are split into time
 buckets: the window runs per (user, bucket), and each bucket's first row
 takes the previous time from the last row of the user's previous non-empty
 bucket, found from a per-bucket summary of the hot rows only. When no user
@@ -20,10 +21,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def hot_keys(df: DataFrame, key: str, hot_rows: int) -> list:
-    """Keys with more than ``hot_rows`` rows; at most ``count(df) / hot_rows`` of them."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    return [r[0] for r in counts.filter(F.col("__n") > F.lit(hot_rows)).select(key).collect()]
+def hot_keys(df: DataFrame, key: str, hot_rows: int, tasks: int | None = None) -> list:
+    """Keys too big for one task: more than ``hot_rows`` rows and more than
+    twice a task's fair share (rows / shuffle partitions).
+
+    By construction there are at most ``count(df) / hot_rows`` of them and
+    at most half as many as shuffle partitions, so the list is small.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).persist()
+    try:
+        total = counts.agg(F.sum("__n")).first()[0] or 0
+        if tasks is None:
+            tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        threshold = max(hot_rows, 2 * total // max(tasks, 1))
+        return [r[0] for r in counts.filter(F.col("__n") > F.lit(threshold)).select(key).collect()]
+    finally:
+        counts.unpersist()
 
 
 def with_previous_time(
@@ -34,6 +47,7 @@ def with_previous_time(
     out: str,
     hot_rows: int,
     bucket_seconds: int = 60,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the ``time_col`` of the previous row of the same key.
 
@@ -42,7 +56,7 @@ def with_previous_time(
     does not depend on how ties are broken.
     """
     order = [F.col(time_col), *tie_breakers]
-    hot = hot_keys(df, key, hot_rows)
+    hot = hot_keys(df, key, hot_rows, tasks)
     if not hot:
         return df.withColumn(out, F.lag(time_col).over(Window.partitionBy(key).orderBy(*order)))
 
@@ -74,6 +88,7 @@ def with_recent_count(
     seconds: int,
     out: str,
     hot_rows: int,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``out``: rows of the same key whose time lies in [t - seconds, t].
 
@@ -84,7 +99,7 @@ def with_recent_count(
     inside one (key, block) partition and no task holds a whole hot key.
     """
     secs = F.unix_seconds(F.col(time_col))
-    hot = hot_keys(df, key, hot_rows)
+    hot = hot_keys(df, key, hot_rows, tasks)
     if not hot:
         w = Window.partitionBy(key).orderBy(secs).rangeBetween(-seconds, 0)
         return df.withColumn(out, F.count(F.lit(1)).over(w))

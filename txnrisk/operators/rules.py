@@ -78,7 +78,7 @@ def with_minutes_since_last(tx: DataFrame, config: RiskConfig = DEFAULT_CONFIG)
     """
     prev = with_previous_time(
         tx, "user_id", "timestamp", [F.col(c).asc_nulls_first() for c in GAP_TIE_BREAKERS],
-        "__prev_ts", config.hot_key_rows,
+        "__prev_ts", config.hot_key_rows, tasks=config.hot_key_tasks,
     )
     return prev.withColumn("mins_since_last_txn", minutes_between("__prev_ts", "timestamp")).drop("__prev_ts")
 
@@ -107,7 +107,7 @@ def velocity_alerts(tx: DataFrame, window_minutes: int = 10, min_count: int = 3,
     gap only.
     """
     counted = with_recent_count(tx, "user_id", "timestamp", window_minutes * 60, "txns_in_window",
-                                config.hot_key_rows)
+                                config.hot_key_rows, tasks=config.hot_key_tasks)
     return (
         counted.filter(F.col("txns_in_window") >= F.lit(min_count))
         .select("transaction_id", "user_id", "timestamp", "amount", "merchant", "country", "txns_in_window",

@@ -10,10 +10,11 @@ full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.components import connected_components
@@ -24,9 +25,13 @@ from txnrisk.llm.text_blocks import utf8_blocks
 BANDS = 64
 ROWS = 8
 THRESHOLD_PERCENT = 75
-#: Bits of 512 in which the signatures of a candidate may differ. A pair at the
-#: threshold differs in 64 on average with a standard deviation of 7.5.
-MOST_BITS = 100
+#: Low bits of each hash minimum that a sketch keeps, to compare signatures inside a join.
+SKETCH_BITS = 3
+#: Minima of 512 in which the sketches of a candidate may differ. A pair at the
+#: threshold differs in 112 on average with a standard deviation of 9.4.
+MOST_APART = 140
+#: The first links that a document tries; pairs left out are tried later if their classes still differ.
+FIRST_LINKS = 2
 
 
 def _lists(data: np.ndarray, size: int) -> pa.Array:
@@ -35,6 +40,12 @@ def _lists(data: np.ndarray, size: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(0, len(values) + 1, size), pa.int32()), pa.array(values))
 
 
+def _sketches(bands: np.ndarray) -> np.ndarray:
+    """For each signature, the lowest bits of all minima, then the second lowest, and so on."""
+    bands = bands.reshape(-1, 1, BANDS * ROWS)
+    return np.packbits(bands >> np.arange(SKETCH_BITS, dtype=np.uint8)[:, None] & 1, axis=2).reshape(-1)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc_id, text) to the number of shingles, a digest of their set, and its signature as 64 bands."""
     hasher = MinHasher(BANDS * ROWS)
@@ -51,7 +62,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands = np.concatenate(bands)
             yield pa.RecordBatch.from_arrays([
                 ids.slice(row, len(sizes)), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                _lists(bands, BANDS), _lists(np.packbits(bands >> 7), BANDS // 8),
+                _lists(bands, BANDS), _lists(_sketches(bands), SKETCH_BITS * ROWS),
             ], ["doc_id", "n_shingles", "set_key", "bands", "sketch"])
 
 
@@ -94,10 +105,13 @@ def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         .mapInArrow(_confirmed, "a long, b long")
 
 
-def _bits_apart(x: str, y: str):
-    """In how many of the 512 hash minima the lowest bits differ."""
-    return sum((F.bit_count(F.col(x)[i].bitwiseXOR(F.col(y)[i])) for i in range(1, 8)),
-               F.bit_count(F.col(x)[0].bitwiseXOR(F.col(y)[0])))
+def _apart(x: str, y: str) -> Column:
+    """In how many of the 512 hash minima the sketches differ."""
+    def differ(i: int) -> Column:
+        return reduce(Column.bitwiseOR, (F.col(x)[i + k * ROWS].bitwiseXOR(F.col(y)[i + k * ROWS])
+                                         for k in range(SKETCH_BITS)))
+
+    return reduce(Column.__add__, (F.bit_count(differ(i)) for i in range(ROWS)))
 
 
 def _rows_by_band(reps: DataFrame, *columns: str) -> DataFrame:
@@ -128,7 +142,7 @@ def _between_classes(reps: DataFrame, near: DataFrame, classes: DataFrame) -> Da
     return outside.join(rows, "band").where(
         (F.col("component") != F.col("x_class"))
         & ((F.col("component") == F.col("largest")) | (F.col("node") < F.col("x")))
-        & (_bits_apart("sketch", "x_sketch") <= MOST_BITS)
+        & (_apart("sketch", "x_sketch") <= MOST_APART)
     ).select(F.greatest("node", "x").alias("a"), F.least("node", "x").alias("b")).distinct()
 
 
@@ -164,9 +178,12 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     sketches = reps.select("node", "sketch")
     alike = near.join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b") \
-        .where(_bits_apart("x", "y") <= MOST_BITS).select("a", "b")
-    links = stored(_confirm(alike, sets), "confirmed")
-    between = _between_classes(reps, near, connected_components(links, "a", "b")).join(near, ["a", "b"], "left_anti")
+        .select("a", F.struct(_apart("x", "y").alias("apart"), "b").alias("to")).where(F.col("to.apart") <= MOST_APART)
+    # A document has two neighbours in each band at most, so these lists are short.
+    first = stored(alike.groupBy("a").agg(F.slice(F.sort_array(F.collect_list("to")), 1, FIRST_LINKS).alias("to"))
+                   .select("a", F.explode("to.b").alias("b")), "first-links")
+    links = stored(_confirm(first, sets), "confirmed")
+    between = _between_classes(reps, near, connected_components(links, "a", "b")).join(first, ["a", "b"], "left_anti")
     links = links.union(stored(_confirm(between, sets), "confirmed"))
     classes = connected_components(links, "a", "b")
 

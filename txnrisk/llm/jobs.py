@@ -7,11 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.llm.fingerprints import fingerprint_documents
 from txnrisk.llm.mixture import mix_sources
 from txnrisk.llm.near_duplicates import near_duplicate_classes
 from txnrisk.llm.secret_scan import find_secrets
+from txnrisk.llm.shards import shard_documents
 from txnrisk.llm.tokenizer import decode_documents, encode_documents
 from txnrisk.llm.toxicity import fit_toxicity, score_toxicity
+from txnrisk.llm.vector_duplicates import near_duplicate_vectors
 from txnrisk.plans.tables import table_path
 
 
@@ -72,3 +75,20 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of near-duplicates of every document."""
     return near_duplicate_classes(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def near_duplicates_of_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of near-duplicate embeddings with equal labels."""
+    return near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard of 40 along a Hilbert curve over language, source and size."""
+    return shard_documents(_table(spark, data_dir, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def fingerprints_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every text, compared with an edited copy and with the next document."""
+    return fingerprint_documents(_table(spark, data_dir, "documents").select("doc_id", "text"))

@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.fingerprints import fingerprint_documents
+from txnrisk.llm.language import fit_languages, identify_languages
 from txnrisk.llm.mixture import mix_sources
 from txnrisk.llm.near_duplicates import near_duplicate_classes
+from txnrisk.llm.private_data import KINDS as PRIVATE_KINDS
+from txnrisk.llm.private_data import find_private_data, fit_span_judge
 from txnrisk.llm.secret_scan import find_secrets
 from txnrisk.llm.shards import shard_documents
 from txnrisk.llm.tokenizer import decode_documents, encode_documents
@@ -92,3 +95,25 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprints_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every text, compared with an edited copy and with the next document."""
     return fingerprint_documents(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def languages_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every text, learnt from the documents outside the held-out quarter."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    model = fit_languages(docs.where(~_in_fold("doc_id", 4, 2)))
+    return identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", _in_fold("doc_id", 4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def private_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every text: counts by kind, and all spans."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_private_data(docs, fit_span_judge(docs)).select("doc_id", "private")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("private", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("private", lambda s: s["kind"].isin(*PRIVATE_KINDS))
+    return found.withColumn("base", base).select(
+        "doc_id", *map(count, PRIVATE_KINDS), F.sha2(_span_text("base").cast("binary"), 256).alias("base_sha256"),
+        _span_text("private").alias("spans"))

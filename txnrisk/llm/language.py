@@ -19,8 +19,9 @@ from txnrisk.llm.columns import with_computed
 from txnrisk.llm.text_blocks import utf8_blocks
 
 UNITS = 8
-#: Labelled documents of each language that training reads at most.
-SAMPLE_PER_LANGUAGE = 1500
+#: Labelled documents of each language that training reads at most. Up to 1,000, Spark
+#: cuts each task's rows to this number before it groups them by language.
+SAMPLE_PER_LANGUAGE = 1000
 #: Characters of each sampled document, from a place that its hash picks.
 SAMPLE_CHARS = 400
 #: Bytes of text that a window labels, and bytes around them that it reads as well.

@@ -116,8 +116,8 @@ def _apart(x: str, y: str) -> Column:
 
 def _rows_by_band(reps: DataFrame, *columns: str) -> DataFrame:
     """One row for each node and band; ``next`` orders the nodes of a band by their following band."""
-    return reps.select(*columns, "bands", F.posexplode("bands").alias("i", "band")).select(
-        "band", F.expr(f"bands[(i + 1) % {BANDS}]").alias("next"), *columns)
+    return reps.select(*dict.fromkeys([*columns, "bands"]), F.posexplode("bands").alias("i", "band")).select(
+        "band", "i", F.expr(f"bands[(i + 1) % {BANDS}]").alias("next"), *columns)
 
 
 def _between_classes(reps: DataFrame, near: DataFrame, classes: DataFrame) -> DataFrame:
@@ -131,19 +131,21 @@ def _between_classes(reps: DataFrame, near: DataFrame, classes: DataFrame) -> Da
     nodes = nodes.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
     nodes = stored(nodes, "classes")
     sizes = stored(nodes.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "class-sizes")
-    rows = _rows_by_band(reps.join(nodes.join(sizes, "component"), "node"), "node", "component", "size", "sketch")
+    rows = _rows_by_band(reps.join(nodes.join(sizes, "component"), "node"), "node", "component", "size", "sketch", "bands")
     mixed = rows.groupBy("band").agg(
         F.min("component").alias("low"), F.max("component").alias("high"),
         F.max_by("component", F.struct("size", "component")).alias("largest"),
     ).where("low != high").select("band", "largest")
     rows = stored(rows.join(stored(mixed, "mixed-bands"), "band").drop("next", "size"), "mixed-rows")
     outside = rows.where("component != largest").select(
-        "band", F.col("node").alias("x"), F.col("component").alias("x_class"), F.col("sketch").alias("x_sketch"))
+        "band", F.col("node").alias("x"), F.col("component").alias("x_class"), F.col("sketch").alias("x_sketch"), F.col("bands").alias("x_bands"))
+    # A pair counts in the first band that it shares, so it comes out of the join once.
+    first_band = F.expr("array_position(zip_with(bands, x_bands, (a, b) -> a = b), true) = i + 1")
     return outside.join(rows, "band").where(
         (F.col("component") != F.col("x_class"))
         & ((F.col("component") == F.col("largest")) | (F.col("node") < F.col("x")))
-        & (_apart("sketch", "x_sketch") <= MOST_APART)
-    ).select(F.greatest("node", "x").alias("a"), F.least("node", "x").alias("b")).distinct()
+        & (_apart("sketch", "x_sketch") <= MOST_APART) & first_band
+    ).select(F.greatest("node", "x").alias("a"), F.least("node", "x").alias("b"))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ CASES = [
     (A.etl_audit, clean.ETL_AUDIT_SQL, None),
     (A.raw_column_quality, clean.RAW_COLUMN_QUALITY_SQL, None),
     (A.flag_high_amount, rules.FLAG_HIGH_AMOUNT_SQL, [("amount", D), ("transaction_id", U)]),
+    (A.flag_high_value_cnp, rules.FLAG_HIGH_VALUE_CNP_SQL, [("amount", D), ("transaction_id", U)]),
+    (A.card_not_present_share_by_user, risk.CARD_NOT_PRESENT_SHARE_SQL, None),
     (A.flag_foreign_country, rules.FLAG_FOREIGN_COUNTRY_SQL,
      [("user_id", U), ("timestamp", U), ("transaction_id", U)]),
     (A.flag_foreign_country_all_scope, rules.FLAG_FOREIGN_COUNTRY_ALL_SCOPE_SQL,

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 class RiskConfig:
     # Transactions strictly above this amount are high-value (rule 01).
     high_amount_threshold: float = 5000.0
+    # Card-absent transactions of this amount or more are alerts of their own.
+    high_value_cnp_threshold: float = 1000.0
     # Countries that count as home; any other non-null country is foreign.
     # Compared exactly, so 'us' or 'GB' are foreign.
     home_countries: tuple[str, ...] = ("US", "UK", "CA", "AU", "DE")

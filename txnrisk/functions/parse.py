@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from txnrisk.functions._col import col
 
 # Event times are written as 'yyyy-MM-dd HH:mm:ss' with no zone and mean UTC.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # A plain decimal number: optional sign, digits with an optional point, and
-# an optional exponent. NaN is accepted as well.
-AMOUNT_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# an optional exponent. NaN is accepted as well. \z allows no line break after it.
+AMOUNT_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # Texts of a true and a false flag, compared case-insensitively.
 TRUE_TEXTS = ("true", "t", "yes", "y", "1")
 FALSE_TEXTS = ("false", "f", "no", "n", "0")
@@ -37,10 +37,14 @@ def parse_timestamp(text: Column | str) -> Column:
 
 
 def parse_amount(text: Column | str) -> Column:
-    """Parse a plain decimal number (or NaN) as a double; anything else is null."""
+    """Parse a plain decimal number (or NaN) as a double; anything else is null.
+
+    A number beyond the range of doubles is null too: as infinity it would spoil every sum.
+    """
     t = col(text)
+    number = t.try_cast("double")
     return (
-        F.when(t.rlike(AMOUNT_TEXT), t.try_cast("double"))
+        F.when(t.rlike(AMOUNT_TEXT) & (F.abs(number) < F.lit(float("inf"))), number)
         .when(t == F.lit("NaN"), F.lit(float("nan")))
     )
 

@@ -75,8 +75,11 @@ def distinct_countries(tx: DataFrame) -> DataFrame:
 
 
 def transactions_by_time(tx: DataFrame) -> DataFrame:
-    """All rows in chronological order (ties by id, then landing time)."""
-    return tx.orderBy(*_ORDER)
+    """All rows in chronological order (ties by id, then landing time).
+
+    The other columns come last in the order, so repeated rows sit together.
+    """
+    return tx.orderBy(*_ORDER, *[c for c in tx.columns if c not in _ORDER])
 
 
 def fraud_sample(tx: DataFrame, n: int = 5) -> DataFrame:

@@ -82,7 +82,7 @@ SELECT transaction_id, count(*) AS copies, count(DISTINCT amount) AS distinct_am
 FROM t GROUP BY transaction_id HAVING count(*) >= 2
 """)
 
-TXN_LATEST_VERSION_SQL = with_cleaned("""
+LATEST_VERSIONS_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY transaction_id
                                ORDER BY landed_at DESC, amount DESC, source_file NULLS FIRST,
@@ -92,4 +92,6 @@ SELECT * EXCLUDE (rn) FROM (
                                         fraud_reason NULLS FIRST) AS rn
   FROM t) x
 WHERE rn = 1
-""")
+"""
+
+TXN_LATEST_VERSION_SQL = with_cleaned(LATEST_VERSIONS_SQL)

@@ -60,6 +60,26 @@ def primary_country(tx: DataFrame) -> DataFrame:
     ).select("user_id", "w.primary_country", "w.country_count")
 
 
+def card_not_present_share(tx: DataFrame) -> DataFrame:
+    """Each card's share of card-absent transactions and their labelled fraud rate, in percent.
+
+    The most exposed cards come first. A null card_present counts in the
+    total only; a card without card-absent transactions has no fraud rate.
+    """
+    absent = F.coalesce(~F.col("card_present"), F.lit(False))
+    return tx.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("total_transactions"),
+        F.count_if(absent).alias("card_not_present_txns"),
+        F.count_if(absent & F.coalesce(F.col("is_fraud"), F.lit(False))).alias("card_not_present_frauds"),
+    ).select(
+        "user_id", "total_transactions", "card_not_present_txns",
+        (F.lit(100.0) * F.col("card_not_present_txns") / F.col("total_transactions")).alias("card_not_present_share"),
+        "card_not_present_frauds",
+        F.when(F.col("card_not_present_txns") > 0, F.lit(100.0) * F.col("card_not_present_frauds")
+               / F.col("card_not_present_txns")).alias("card_not_present_fraud_rate"),
+    ).orderBy(F.desc_nulls_last("card_not_present_fraud_rate"), F.desc("card_not_present_share"), "user_id")
+
+
 def user_volume(tx: DataFrame) -> DataFrame:
     """Per-user row count and total, average and largest amount."""
     return tx.groupBy("user_id").agg(
@@ -344,3 +364,13 @@ SELECT CAST(row_number() OVER (ORDER BY risk_score DESC, user_id) AS INTEGER) AS
          WHEN "HIGH_VALUE_CNP" THEN 'HIGH_VALUE_CNP' ELSE 'RAPID_SUCCESSION' END AS top_reason
 FROM s ORDER BY risk_score DESC, user_id LIMIT 20
 """)
+
+CARD_NOT_PRESENT_SHARE_SQL = with_cleaned("""
+SELECT user_id, count(*) AS total_transactions, count_if(NOT card_present) AS card_not_present_txns,
+       100.0 * count_if(NOT card_present) / count(*) AS card_not_present_share,
+       count_if(NOT card_present AND is_fraud) AS card_not_present_frauds,
+       CASE WHEN count_if(NOT card_present) > 0
+            THEN 100.0 * count_if(NOT card_present AND is_fraud) / count_if(NOT card_present) END
+         AS card_not_present_fraud_rate
+FROM t GROUP BY user_id
+""")

@@ -13,6 +13,7 @@ from txnrisk.config import DEFAULT_CONFIG, RiskConfig
 from txnrisk.functions import is_rapid, minutes_between
 from txnrisk.operators.clean import with_cleaned
 from txnrisk.operators.ordered import with_previous_time, with_recent_count
+from txnrisk.operators.reconcile import LATEST_VERSIONS_SQL, latest_versions
 
 
 def flag_high_amount(tx: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -28,6 +29,23 @@ def flag_high_amount(tx: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> Data
     )
 
 
+def flag_high_value_cnp(tx: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Card-absent transactions at or above the threshold, largest first.
+
+    A row whose card_present is null is no hit. Large ones are hits of the
+    high-amount rule as well.
+    """
+    return (
+        tx.filter(~F.col("card_present") & (F.col("amount") >= F.lit(config.high_value_cnp_threshold)))
+        .select(
+            "transaction_id", "user_id", "timestamp", "amount", "merchant",
+            "merchant_category", "country", "card_present",
+            F.lit("HIGH_VALUE_CNP").alias("fraud_reason"), F.lit(1).alias("is_fraud"),
+        )
+        .orderBy(F.desc("amount"), "transaction_id")
+    )
+
+
 def flag_foreign_country(tx: DataFrame, count_scope: str = "flagged") -> DataFrame:
     """Rule 02: foreign transactions with per-user counts, by user and time.
 
@@ -103,10 +121,11 @@ def velocity_alerts(tx: DataFrame, window_minutes: int = 10, min_count: int = 3,
 
     The count for a row covers the card's rows timed from ``window_minutes``
     before it up to its own time, itself and rows at the same time
-    included. A velocity rule beside rapid succession, which looks at one
+    included. A transaction that was sent again counts once, in its latest
+    version. A velocity rule beside rapid succession, which looks at one
     gap only.
     """
-    counted = with_recent_count(tx, "user_id", "timestamp", window_minutes * 60, "txns_in_window",
+    counted = with_recent_count(latest_versions(tx), "user_id", "timestamp", window_minutes * 60, "txns_in_window",
                                 config.hot_key_rows, tasks=config.hot_key_tasks)
     return (
         counted.filter(F.col("txns_in_window") >= F.lit(min_count))
@@ -166,6 +185,13 @@ FROM t WHERE amount > 5000
 ORDER BY amount DESC, transaction_id
 """)
 
+FLAG_HIGH_VALUE_CNP_SQL = with_cleaned("""
+SELECT transaction_id, user_id, "timestamp", amount, merchant, merchant_category, country,
+       card_present, 'HIGH_VALUE_CNP' AS fraud_reason, 1 AS is_fraud
+FROM t WHERE NOT card_present AND amount >= 1000
+ORDER BY amount DESC, transaction_id
+""")
+
 FLAG_FOREIGN_COUNTRY_SQL = with_cleaned("""
 SELECT transaction_id, user_id, "timestamp", amount, merchant, merchant_category,
        country AS fraud_country, card_present, 'FOREIGN_COUNTRY' AS fraud_reason, 1 AS is_fraud,
@@ -206,13 +232,13 @@ FROM gaps WHERE mins_since_last_txn IS NOT NULL AND mins_since_last_txn < 10
 ORDER BY user_id, "timestamp", transaction_id
 """)
 
-VELOCITY_ALERTS_SQL = with_cleaned("""
+VELOCITY_ALERTS_SQL = with_cleaned(f""", latest AS ({LATEST_VERSIONS_SQL})
 SELECT * FROM (
   SELECT transaction_id, user_id, "timestamp", amount, merchant, country,
          count(*) OVER (PARTITION BY user_id ORDER BY epoch("timestamp")
                         RANGE BETWEEN 600 PRECEDING AND CURRENT ROW) AS txns_in_window,
          'VELOCITY' AS rule
-  FROM t) x
+  FROM latest) x
 WHERE txns_in_window >= 3
 ORDER BY user_id, "timestamp", transaction_id
 """)

@@ -21,6 +21,14 @@ def flag_high_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.flag_high_amount(cleaned_transactions(spark, data_dir))
 
 
+def flag_high_value_cnp(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rules.flag_high_value_cnp(cleaned_transactions(spark, data_dir))
+
+
+def card_not_present_share_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk.card_not_present_share(cleaned_transactions(spark, data_dir))
+
+
 def flag_foreign_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.flag_foreign_country(cleaned_transactions(spark, data_dir))
 

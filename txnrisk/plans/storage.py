@@ -118,21 +118,32 @@ def user_risk_profile_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _in_two_loads(rows: DataFrame, time: str) -> list[DataFrame]:
+    """Earlier and later rows, as a first load and the update after it."""
+    middle = rows.agg(F.percentile_approx(F.unix_micros(time), 0.5)).first()[0] or 0
+    late = F.coalesce(F.unix_micros(time) > middle, F.lit(False))
+    return [rows.where(~late), rows.where(late)]
+
+
 def cardholder_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the card-holder extract into the versions table; return current rows."""
     path = run_dir(spark, "cardholders")
-    versions = ch.merge_versions(None, tables.cardholders(spark, data_dir))
-    versions.write.mode("overwrite").parquet(os.path.join(path, "versions"))
-    stored = spark.read.parquet(os.path.join(path, "versions"))
+    stored = None
+    for n, part in enumerate(_in_two_loads(tables.cardholders(spark, data_dir), "updated_at")):
+        # A new folder for each load: the table is never overwritten while it is read.
+        ch.merge_versions(stored, part).write.parquet(os.path.join(path, f"versions-{n}"))
+        stored = spark.read.parquet(os.path.join(path, f"versions-{n}"))
     return ch.cardholder_current(stored)
 
 
 def txn_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the cleaned rows into a table keyed by transaction id; return it."""
     path = run_dir(spark, "latest")
-    reconcile.upsert_latest(None, tables.cleaned_transactions(spark, data_dir)).write.mode(
-        "overwrite").parquet(path)
-    return spark.read.parquet(path)
+    stored = None
+    for n, part in enumerate(_in_two_loads(tables.cleaned_transactions(spark, data_dir), "landed_at")):
+        reconcile.upsert_latest(stored, part).write.parquet(os.path.join(path, f"version-{n}"))
+        stored = spark.read.parquet(os.path.join(path, f"version-{n}"))
+    return stored
 
 
 # DuckDB statements of what the storage jobs return, over the same tables.

@@ -84,8 +84,8 @@ def ship_package(spark: SparkSession) -> None:
     import shutil
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    base = run_dir(spark, "pyfiles")
-    os.makedirs(base, exist_ok=True)
+    # The archive lies on the driver only for Spark to send it to the executors.
+    base = tempfile.mkdtemp(prefix="txnrisk-pyfiles-")
     archive = shutil.make_archive(os.path.join(base, "txnrisk"), "zip", os.path.dirname(pkg_dir), "txnrisk")
     sc.addPyFile(archive)
     sc._txnrisk_shipped = True

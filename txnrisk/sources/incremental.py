@@ -49,10 +49,19 @@ def read_ledger(spark: SparkSession, table_path: str) -> DataFrame:
     """Committed files with their batch ids; empty before the first commit."""
     try:
         return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path(table_path))
-    except AnalysisException:
+    except AnalysisException as error:
+        # Any other failure must stop the run: an empty ledger would load every file again.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], LEDGER_SCHEMA)
 
 
+def current_files(ledger: DataFrame) -> DataFrame:
+    """Each committed file with its latest batch, which replaces the file's earlier ones, and its rows."""
+    return ledger.groupBy("source_file").agg(
+        F.max("load_batch").alias("load_batch"), F.max_by("raw_rows", "load_batch").alias("raw_rows"))
+
+
 def _new_batch_id() -> str:
     return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
@@ -79,9 +88,15 @@ def commit_batch(landed: DataFrame, table_path: str, batch: str) -> None:
 
 def load_new_files(spark: SparkSession, landed: DataFrame, table_path: str,
                    config: RiskConfig = DEFAULT_CONFIG) -> dict:
-    """Load the landed files that are not committed yet; report the run's counts."""
-    committed = read_ledger(spark, table_path).select("source_file").distinct()
-    new = landed.join(committed, "source_file", "left_anti")
+    """Load the landed files that are not committed yet; report the run's counts.
+
+    A file of which more rows have landed since it was committed is loaded
+    again as a whole, and its new batch takes the place of the earlier one.
+    """
+    committed = current_files(read_ledger(spark, table_path)).select("source_file", "raw_rows")
+    complete = landed.groupBy("source_file").agg(F.count(F.lit(1)).alias("landed_rows")).join(
+        committed, "source_file").where("landed_rows <= raw_rows").select("source_file")
+    new = landed.join(complete, "source_file", "left_anti")
     if new.isEmpty():
         return {"batch": None, "raw_rows": 0, "dropped_rows": 0, "final_rows": 0}
     batch = _new_batch_id()
@@ -94,9 +109,8 @@ def load_new_files(spark: SparkSession, landed: DataFrame, table_path: str,
 def read_committed(spark: SparkSession, table_path: str) -> DataFrame:
     """The processed table as of its last commit: rows of committed batches only.
 
-    The semi-join on the few committed batch ids lets Spark prune the batch
-    folders of runs that never committed.
+    Of a file that was loaded again, only the latest batch counts.
     """
     data = read_processed(spark, table_path, extra=BATCH_SCHEMA)
-    batches = read_ledger(spark, table_path).select("load_batch").distinct()
-    return data.join(F.broadcast(batches), "load_batch", "left_semi").select(*PROCESSED_COLUMNS)
+    files = current_files(read_ledger(spark, table_path)).select("load_batch", "source_file")
+    return data.join(files, ["load_batch", "source_file"], "left_semi").select(*PROCESSED_COLUMNS)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions import parse_timestamp
@@ -35,6 +37,9 @@ CSV_READ_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
+#: Columns that a landed CSV file has at most.
+MOST_CSV_COLUMNS = 40
+
 
 def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
     """Landed transactions stored as a table (Parquet): 10 text fields and landing columns."""
@@ -44,20 +49,34 @@ def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Landed CSV files, every field as text; no type inference.
 
-    Columns are matched by header name (taken from the files' header), so
-    their order does not matter as long as the files of one read agree.
-    Files that carry source_file and a UTC landed_at text keep them; files
-    without them get the file's path and modification time.
+    A value belongs to the column that its own file's header names, so the
+    files of one read may order their columns differently. Reading fails if
+    a file has no header with all exported columns. Files that carry
+    source_file and a UTC landed_at text keep them; files without them get
+    the file's path and modification time.
     """
-    df = spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "false").csv(path)
-    missing = [c for c in RAW_COLUMNS[:10] if c not in df.columns]
-    if missing:
-        raise ValueError(f"landed files lack columns {missing}")
-    return df.select(
-        *RAW_COLUMNS[:10],
-        F.col("source_file") if "source_file" in df.columns else F.col("_metadata.file_path").alias("source_file"),
-        parse_timestamp("landed_at").alias("landed_at") if "landed_at" in df.columns
-        else F.col("_metadata.file_modification_time").alias("landed_at"),
+    needed = RAW_COLUMNS[:10]
+    names = [f"_c{i}" for i in range(MOST_CSV_COLUMNS)]
+    cells = spark.read.options(**CSV_READ_OPTIONS).option("header", "false").schema(
+        ", ".join(f"{n} string" for n in names)).csv(path).select(
+        F.array(*names).alias("cells"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_modification_time").alias("modified"))
+    is_header = reduce(lambda x, y: x & y, (F.coalesce(F.array_contains("cells", c), F.lit(False)) for c in needed))
+    headers = cells.where(is_header).groupBy("file").agg(F.min("cells").alias("header"))
+    rows = cells.where(~is_header).join(headers, "file", "left")
+    missing = F.raise_error(F.concat(F.lit(f"no header with columns {', '.join(needed)} in "), "file"))
+    place = F.when(F.col("header").isNull(), missing.cast("array<string>")).otherwise(F.col("header"))
+
+    def value(name: str) -> Column:
+        return F.get("cells", F.array_position("header", name).cast("int") - 1)
+
+    def has(name: str) -> Column:
+        return F.array_contains("header", name)
+
+    return rows.withColumn("header", place).select(
+        *[value(c).alias(c) for c in needed],
+        F.when(has("source_file"), value("source_file")).otherwise(F.col("file")).alias("source_file"),
+        F.when(has("landed_at"), parse_timestamp(value("landed_at"))).otherwise(F.col("modified")).alias("landed_at"),
     )
 
 

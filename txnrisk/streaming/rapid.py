@@ -48,15 +48,15 @@ WHOLE = -1
 _DAY_US = 86_400_000_000
 
 
-def _row_keys(rows: pd.DataFrame, taken: set[str]) -> list[str]:
-    """Keys unique among a user's rows: id, landing time, file and an occurrence number.
+def _row_keys(rows: pd.DataFrame, taken: set[str], bucket: int) -> list[str]:
+    """Keys unique among a user's rows: time bucket, id, landing time, file and an occurrence number.
 
-    Rows sharing the first three come from one file, so they arrive in the
+    Each bucket numbers its own rows, so the bucket is part of the key. Rows sharing the others come from one file, so they arrive in the
     same micro-batch; the occurrence number tells them apart.
     """
     keys = []
     for tid, landed, source in zip(rows["transaction_id"], rows["landed_us"], rows["source_file"]):
-        base = f"{tid}|{landed}|{source}|"
+        base = f"{bucket}|{tid}|{landed}|{source}|"
         k = 0
         while f"{base}{k}" in taken:
             k += 1
@@ -114,7 +114,7 @@ def make_state_function(rapid_minutes: float, horizon_days: int, bucket_seconds:
         else:
             old, seq, max_landed, pruned = None, 0, None, False
             taken = set()
-        new = new.assign(gap=np.nan, fresh=True, row_key=_row_keys(new, taken))
+        new = new.assign(gap=np.nan, fresh=True, row_key=_row_keys(new, taken, bucket))
         rows = _sort(pd.concat([old, new], ignore_index=True) if old is not None and len(old) else new)
 
         ts = rows["ts_us"].to_numpy(dtype="int64")

@@ -1,7 +1,7 @@
 """Toxic texts by class-conditional Kneser-Ney language models over bytes.
 
 Two models, one of toxic and one of ordinary texts, predict each byte from the
-four before it. They share the backoff counts, so an expression that is rare
+four before it in its word. They share the backoff counts, so an expression that is rare
 in both says nothing. A word's evidence is the difference of its two log
 likelihoods; a document is judged by its most toxic words, in full and per
 byte, and by the mean over its length.
@@ -37,10 +37,18 @@ _LOWER = np.where((_BYTE >= 65) & (_BYTE <= 90), _BYTE + 32, _BYTE)
 _SPACE = (_BYTE == 32) | ((_BYTE >= 9) & (_BYTE <= 13))
 
 
+def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where words start in a block of texts; a word takes the white space before it along."""
+    start = _SPACE[data]
+    start[offsets[:-1][np.diff(offsets) > 0]] = True
+    return np.flatnonzero(start)
+
+
 def _byte_grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each byte with the four before it as one number; zeros stand before a text's start."""
+    """Each byte with the four before it in its word as one number; zeros stand before a word's start."""
     x = _LOWER[data]
-    place = np.arange(len(x)) - np.repeat(offsets[:-1], np.diff(offsets))
+    starts = _word_starts(data, offsets)
+    place = np.arange(len(x)) - np.repeat(starts, np.diff(starts, append=len(x)))
     grams = x.copy()
     for k in range(1, ORDER):
         grams[k:] += np.where(place[k:] >= k, x[:-k], 0) << (8 * k)
@@ -126,10 +134,7 @@ def _features(texts: pa.Array, table: np.ndarray) -> np.ndarray:
         if not len(data):
             continue
         evidence = table[_bucket(_byte_grams(data, offsets))]
-        # A word takes the white space before it along.
-        start = _SPACE[data]
-        start[offsets[:-1][np.diff(offsets) > 0]] = True
-        start = np.flatnonzero(start)
+        start = _word_starts(data, offsets)
         words = np.add.reduceat(evidence, start, dtype=np.float64)
         per_byte = words / (np.diff(start, append=len(data)) + 3)
         first = np.searchsorted(start, offsets)

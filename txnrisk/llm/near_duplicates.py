@@ -59,11 +59,17 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sizes.append(len(distinct))
                 digests.append(set_digest(distinct) if len(distinct) else None)
                 bands.append(hasher.minima(distinct).astype(np.uint8))
-            bands = np.concatenate(bands)
             yield pa.RecordBatch.from_arrays([
                 ids.slice(row, len(sizes)), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                _lists(bands, BANDS), _lists(_sketches(bands), SKETCH_BITS * ROWS),
-            ], ["doc_id", "n_shingles", "set_key", "bands", "sketch"])
+                _lists(np.concatenate(bands), BANDS)], ["doc_id", "n_shingles", "set_key", "bands"])
+
+
+def _with_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the sketch of each signature to (node, bands)."""
+    for batch in batches:
+        bands = batch.column(1).flatten().to_numpy().view(np.uint8)
+        yield pa.RecordBatch.from_arrays([*batch.columns, _lists(_sketches(bands), SKETCH_BITS * ROWS)],
+                                         ["node", "bands", "sketch"])
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,29 +120,25 @@ def _apart(x: str, y: str) -> Column:
     return reduce(Column.__add__, (F.bit_count(differ(i)) for i in range(ROWS)))
 
 
-def _rows_by_band(reps: DataFrame, *columns: str) -> DataFrame:
-    """One row for each node and band; ``next`` orders the nodes of a band by their following band."""
-    return reps.select(*dict.fromkeys([*columns, "bands"]), F.posexplode("bands").alias("i", "band")).select(
-        "band", "i", F.expr(f"bands[(i + 1) % {BANDS}]").alias("next"), *columns)
-
-
-def _between_classes(reps: DataFrame, near: DataFrame, classes: DataFrame) -> DataFrame:
+def _between_classes(sets: DataFrame, classes: DataFrame) -> DataFrame:
     """Candidate pairs that share a band but not yet a class.
 
     Only bands that hold several classes matter, and there only pairs with a
     node outside the band's largest class, so that a large class costs rows
-    in proportion to the nodes around it and not to its square.
+    in proportion to the nodes around it and not to its square. Signatures
+    are joined to the rows of such bands only.
     """
-    nodes = near.select(F.col("a").alias("node")).union(near.select("b")).distinct()
-    nodes = nodes.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    nodes = stored(nodes, "classes")
+    nodes = stored(sets.select("node").join(classes, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")), "classes")
     sizes = stored(nodes.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "class-sizes")
-    rows = _rows_by_band(reps.join(nodes.join(sizes, "component"), "node"), "node", "component", "size", "sketch", "bands")
+    rows = sets.select("node", "bands").join(nodes.join(sizes, "component"), "node").select(
+        "node", "component", "size", F.posexplode("bands").alias("i", "band"))
     mixed = rows.groupBy("band").agg(
         F.min("component").alias("low"), F.max("component").alias("high"),
         F.max_by("component", F.struct("size", "component")).alias("largest"),
     ).where("low != high").select("band", "largest")
-    rows = stored(rows.join(stored(mixed, "mixed-bands"), "band").drop("next", "size"), "mixed-rows")
+    rows = rows.drop("size").join(stored(mixed, "mixed-bands"), "band")
+    rows = stored(rows.join(sets, "node"), "mixed-rows")
     outside = rows.where("component != largest").select(
         "band", F.col("node").alias("x"), F.col("component").alias("x_class"), F.col("sketch").alias("x_sketch"), F.col("bands").alias("x_bands"))
     # A pair counts in the first band that it shares, so it comes out of the join once.
@@ -165,27 +167,32 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     group is ever expanded into all of its pairs.
     """
     signed = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        _signatures, "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch array<long>"), "signed")
+        _signatures, "doc_id long, n_shingles long, set_key binary, bands array<long>"), "signed")
     reps = stored(signed.where("doc_id is not null and n_shingles > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "sets")
+        F.min("doc_id").alias("node"), F.first("bands").alias("bands")), "sets")
 
+    # Nodes of a band are ordered by a part of their following band, which brings likely links together.
     order = ["band", "next", "node"]
-    near = _rows_by_band(reps, "node").repartitionByRange(*order).sortWithinPartitions(*order) \
+    near = reps.select("node", "bands", F.posexplode("bands").alias("i", "band")).select(
+        "band", F.expr(f"bands[(i + 1) % {BANDS}] & {2**24 - 1}").alias("next"), "node") \
+        .repartitionByRange(*order).sortWithinPartitions(*order) \
         .select("band", "node").mapInArrow(_neighbours, "a long, b long").distinct()
     near = stored(near, "neighbours")
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
     nodes = near.select(F.col("a").alias("node")).union(near.select("b")).distinct()
-    sets = stored(texts.join(nodes, "node", "left_semi").dropDuplicates(["node"])
+    near_sets = stored(reps.select("node", "bands").join(nodes, "node").mapInArrow(
+        _with_sketches, "node long, bands array<long>, sketch array<long>"), "near-sets")
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
+    sets = stored(texts.join(near_sets.select("node"), "node", "left_semi").dropDuplicates(["node"])
                   .mapInArrow(_packed_sets, "node long, shingles binary"), "shingles")
 
-    sketches = reps.select("node", "sketch")
+    sketches = near_sets.select("node", "sketch")
     alike = near.join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b") \
         .select("a", F.struct(_apart("x", "y").alias("apart"), "b").alias("to")).where(F.col("to.apart") <= MOST_APART)
     # A document has two neighbours in each band at most, so these lists are short.
     first = stored(alike.groupBy("a").agg(F.slice(F.sort_array(F.collect_list("to")), 1, FIRST_LINKS).alias("to"))
                    .select("a", F.explode("to.b").alias("b")), "first-links")
     links = stored(_confirm(first, sets), "confirmed")
-    between = _between_classes(reps, near, connected_components(links, "a", "b")).join(first, ["a", "b"], "left_anti")
+    between = _between_classes(near_sets, connected_components(links, "a", "b")).join(first, ["a", "b"], "left_anti")
     links = links.union(stored(_confirm(between, sets), "confirmed"))
     classes = connected_components(links, "a", "b")
 

@@ -7,7 +7,7 @@ repeated rows and keys, malformed values).
 import pytest
 
 from tests.compare import assert_same, duck
-from txnrisk.operators import clean, profile, reports, risk, rules
+from txnrisk.operators import clean, history, profile, quality, reports, risk, rules
 from txnrisk.plans import analytics as A
 
 D, U = True, False  # descending / ascending in sort specs
@@ -49,6 +49,9 @@ CASES = [
     (A.fraud_by_amount_band, reports.FRAUD_BY_AMOUNT_BAND_SQL, None),
     (A.fraud_by_merchant_category, reports.FRAUD_BY_MERCHANT_CATEGORY_SQL, None),
     (A.merchant_risk_summary, reports.MERCHANT_RISK_SUMMARY_SQL, [("fraud_count", D)]),
+    (A.data_quality_monitor, quality.DATA_QUALITY_MONITOR_SQL, [("landing_day", U), ("check_name", U)]),
+    (A.txn_history_features, history.HISTORY_FEATURES_SQL, None),
+    (A.common_purchase_points, history.COMMON_PURCHASE_POINTS_SQL, None),
     (A.dataset_summary, profile.DATASET_SUMMARY_SQL, None),
     (A.fraud_reason_counts, profile.FRAUD_REASON_COUNTS_SQL, [("count", D), ("fraud_reason", U)]),
     (A.column_profile, profile.COLUMN_PROFILE_SQL, None),

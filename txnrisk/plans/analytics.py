@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.operators import approx, cardholders, clean, landing, profile, reconcile, reports, risk, rules
+from txnrisk.operators import (
+    approx, cardholders, clean, history, landing, profile, quality, reconcile, reports, risk, rules)
 from txnrisk.plans import tables
+from txnrisk.plans.storage import txn_latest_version
 from txnrisk.plans.tables import cleaned_transactions, raw_transactions
 
 
@@ -183,6 +185,19 @@ def duplicate_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.duplicate_transaction_ids(cleaned_transactions(spark, data_dir))
 
 
+def data_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.data_quality_monitor(raw_transactions(spark, data_dir), tables.cardholders(spark, data_dir),
+                                        tables.merchant_directory(spark, data_dir))
+
+
+def txn_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.history_features(txn_latest_version(spark, data_dir))
+
+
+def common_purchase_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.common_purchase_points(txn_latest_version(spark, data_dir), tables.merchant_directory(spark, data_dir))
+
+
 def landing_lag_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.landing_lag_by_day(cleaned_transactions(spark, data_dir))
 

@@ -102,6 +102,26 @@ def test_private_data_equals_plain_patterns(spark):
     assert found == {i: plain_spans(patterns, accepts, t or "") for i, t in enumerate(texts)}
 
 
+def test_judge_finds_personal_data_in_looser_forms(spark):
+    r = random.Random(8)
+
+    def digits(n):
+        return "".join(r.choice("0123456789") for _ in range(n))
+
+    rows = []
+    for _ in range(150):
+        rows += [f"so +1 ({digits(3)}) {digits(3)}-{digits(4)} und", f"so {digits(3)}.{digits(2)}.10.7 a", f"by a{digits(2)}@b.example.org so",
+                 f"phone {digits(3)}-{digits(3)}-{digits(4)}", f"key a{digits(9)}b", f"order {digits(8)}", "so 4111111111111111 a"]
+    judge = private_data.fit_span_judge(spark.createDataFrame([(i, t, "en") for i, t in enumerate(rows)], DOCS))
+    wanted = {"see (555) 555-0123 now": ["555) 555-0123"], "see jo.doe (at) host (dot) org now": ["jo.doe (at) host (dot) org"],
+              "see 4111111111111111 5500005555555559 now": ["4111111111111111", "5500005555555559"],
+              "see 4111 1111 1111 1111 5500 0055 5555 5559 now": ["4111 1111 1111 1111", "5500 0055 5555 5559"],
+              "see 4111111111111112 now": [], "on 2024-01-31 we": [], "see a12345678b now": [], "meet @ noon. Then go": []}
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(wanted)], DOCS)
+    found = {x.text: [x.text[s.start:s.end] for s in x.private] for x in private_data.find_private_data(docs, judge).collect()}
+    assert found == wanted
+
+
 def test_toxic_texts_score_higher_on_held_out_rows(spark):
     r = random.Random(4)
     words = ["".join(r.choice("abcdeinorst") for _ in range(r.randint(2, 7))) for _ in range(300)]

@@ -54,6 +54,16 @@ def test_near_duplicate_documents_equal_all_pairs(spark):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_few_lone_pairs_of_short_texts_are_missed(spark):
+    r = random.Random(9)
+    rows = []
+    for i in range(0, 800, 2):  # 3 of 4 shingles in common, which is just enough
+        text = " ".join(f"y{r.randrange(10**6)}" for _ in range(7))
+        rows += [(i, text, "en", "s", 0), (i + 1, text + " more", "en", "s", 0)]
+    missed = near_duplicate_classes(spark.createDataFrame(rows, DOCS)).where("component_id != doc_id - doc_id % 2").count()
+    assert missed <= 5  # at the threshold one pair in 400 is missed on average
+
+
 def test_near_duplicate_vectors_equal_all_pairs(spark):
     r = np.random.default_rng(2)
     centres = r.normal(size=(5, 8))

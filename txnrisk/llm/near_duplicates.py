@@ -18,14 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.components import connected_components
-from txnrisk.llm.shingles import MinHasher, pack_set, set_digest, shingle_hashes, unpack_set
+from txnrisk.llm.shingles import MinHasher, minima_bytes, pack_set, set_digest, shingle_hashes, unpack_set
 from txnrisk.llm.stored import stored
 from txnrisk.llm.text_blocks import utf8_blocks
 
 BANDS = 64
 ROWS = 8
 THRESHOLD_PERCENT = 75
-#: Low bits of each hash minimum that a sketch keeps, to compare signatures inside a join.
+#: Bits of each hash minimum's byte that a sketch keeps, to compare signatures inside a join.
 SKETCH_BITS = 3
 #: Minima of 512 in which the sketches of a candidate may differ. A pair at the
 #: threshold differs in 112 on average with a standard deviation of 9.4.
@@ -58,7 +58,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 distinct = np.unique(hashes[i:j])
                 sizes.append(len(distinct))
                 digests.append(set_digest(distinct) if len(distinct) else None)
-                bands.append(hasher.minima(distinct).astype(np.uint8))
+                bands.append(minima_bytes(hasher.minima(distinct)))
             yield pa.RecordBatch.from_arrays([
                 ids.slice(row, len(sizes)), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                 _lists(np.concatenate(bands), BANDS)], ["doc_id", "n_shingles", "set_key", "bands"])

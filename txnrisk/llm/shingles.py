@@ -92,6 +92,17 @@ class MinHasher:
         return out
 
 
+def minima_bytes(minima: np.ndarray) -> np.ndarray:
+    """One byte for each hash minimum that depends on all of its bits.
+
+    The low bits of a universal hash with an odd factor say little: whether two
+    shingles agree there is the same for all functions.
+    """
+    x = (minima ^ (minima >> np.uint32(16))) * np.uint32(0x85EBCA6B)
+    x = (x ^ (x >> np.uint32(13))) * np.uint32(0xC2B2AE35)
+    return (x ^ (x >> np.uint32(16))).astype(np.uint8)
+
+
 def set_digest(distinct: np.ndarray) -> bytes:
     """16 bytes that name a sorted set of shingles."""
     return hashlib.blake2b(distinct.tobytes(), digest_size=16).digest()

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from txnrisk.llm import private_data, secret_scan
+from txnrisk.llm import private_data, secret_scan, toxicity
 from txnrisk.llm.fingerprints import fingerprint_documents, with_last_quarter_replaced
 from txnrisk.llm.language import fit_languages, identify_languages
 from txnrisk.llm.tokenizer import BytePairTokenizer, decode_documents, encode_documents
@@ -122,7 +122,17 @@ def test_judge_finds_personal_data_in_looser_forms(spark):
     assert found == wanted
 
 
-def test_toxic_texts_score_higher_on_held_out_rows(spark):
+def test_evidence_belongs_to_its_own_expression():
+    grams = np.unique(np.random.default_rng(1).integers(0, 2**40, 400_000))
+    known, unseen = grams[::2], grams[1::2]
+    table = toxicity._lookup_table(known, np.arange(1, len(known) + 1, dtype=np.float32))
+    assert (toxicity._look_up(table, known) == np.arange(1, len(known) + 1)).all()
+    assert not toxicity._look_up(table, unseen).any()
+
+
+@pytest.mark.parametrize("table_grams", [toxicity.TABLE_GRAMS, 500])
+def test_toxic_texts_score_higher_on_held_out_rows(spark, monkeypatch, table_grams):
+    monkeypatch.setattr(toxicity, "TABLE_GRAMS", table_grams)
     r = random.Random(4)
     words = ["".join(r.choice("abcdeinorst") for _ in range(r.randint(2, 7))) for _ in range(300)]
     rows, labels = [], []

@@ -9,24 +9,24 @@ byte, and by the mean over its length.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.broadcast import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnrisk.llm.columns import with_computed
+from txnrisk.llm.columns import quoted, with_computed
 from txnrisk.llm.stored import stored
 from txnrisk.llm.text_blocks import utf8_blocks
 
 ORDER = 5
 DISCOUNT = 0.75
-#: Buckets of the evidence table that scoring tasks hold; the strongest expression of a bucket counts.
-TABLE_BITS = 22
+#: Expressions in one lookup table at about most. If there are more, texts are read once for each table.
+TABLE_GRAMS = 1 << 21
 TOP_WORDS = 6
 #: Labelled documents that the calibration is fitted on at most; the language models use all others.
 CALIBRATION_ROWS = 20_000
@@ -55,11 +55,38 @@ def _byte_grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return grams
 
 
-def _bucket(grams):
-    """Bucket of byte grams, in numpy or as a column; the product of 40 and 22 bits stays in range."""
-    if isinstance(grams, Column):
-        return F.shiftright(grams * 2654435, 18).bitwiseAND(F.lit((1 << TABLE_BITS) - 1))
-    return (grams * 2654435 >> 18) & ((1 << TABLE_BITS) - 1)
+def _slots(grams: np.ndarray, size: int) -> np.ndarray:
+    return (grams.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(65 - size.bit_length())).astype(np.int64)
+
+
+def _lookup_table(grams: np.ndarray, evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct byte grams and their evidence, each in the first free slot from its hash on."""
+    size = 2 << max(1, len(grams)).bit_length()
+    keys, values = np.full(size, -1, np.int64), np.zeros(size, np.float32)
+    slot, left = _slots(grams, size), np.arange(len(grams))
+    while len(left):
+        free = left[keys[slot[left]] < 0]
+        keys[slot[free]] = grams[free]  # of several grams for one slot, the last one stays
+        left = left[keys[slot[left]] != grams[left]]
+        slot[left] = (slot[left] + 1) & (size - 1)
+    values[slot] = evidence
+    return keys, values
+
+
+def _look_up(table: tuple[np.ndarray, np.ndarray], grams: np.ndarray) -> np.ndarray:
+    """Evidence of byte grams; 0 for those not in the table, which both models leave to the shared backoff."""
+    keys, values = table
+    slot = _slots(grams, len(keys))
+    found = keys[slot]
+    evidence = np.where(found == grams, values[slot], np.float32(0))
+    left = np.flatnonzero((found != grams) & (found >= 0))
+    while len(left):
+        slot[left] = (slot[left] + 1) & (len(keys) - 1)
+        found = keys[slot[left]]
+        hit = found == grams[left]
+        evidence[left[hit]] = values[slot[left[hit]]]
+        left = left[~hit & (found >= 0)]
+    return evidence
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,15 +154,27 @@ def _evidence(grams: DataFrame) -> DataFrame:
         "gram", F.log(likelihood("toxic") / likelihood("ordinary")).alias("evidence"))
 
 
-def _features(texts: pa.Array, table: np.ndarray) -> np.ndarray:
+def _word_evidence(texts: pa.Array, table: tuple[np.ndarray, np.ndarray]) -> pa.Array:
+    """For each text, the evidence of each of its words as far as the table knows it."""
+    counts, words = np.zeros(len(texts) + 1, np.int64), [np.empty(0)]
+    for row, data, offsets in utf8_blocks(texts):
+        if len(data):
+            start = _word_starts(data, offsets)
+            words.append(np.add.reduceat(_look_up(table, _byte_grams(data, offsets)), start, dtype=np.float64))
+            counts[row + 1:row + len(offsets)] = np.diff(np.searchsorted(start, offsets))
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), pa.array(np.concatenate(words)))
+
+
+def _features(texts: pa.Array, evidence: pa.Array) -> np.ndarray:
     """For each text: evidence of its most toxic words, the same per byte, and the mean over all bytes."""
     out = np.zeros((len(texts), 2 * TOP_WORDS + 1))
+    evidence, done = evidence.flatten().to_numpy(), 0
     for row, data, offsets in utf8_blocks(texts):
         if not len(data):
             continue
-        evidence = table[_bucket(_byte_grams(data, offsets))]
         start = _word_starts(data, offsets)
-        words = np.add.reduceat(evidence, start, dtype=np.float64)
+        words = evidence[done:done + len(start)]
+        done += len(start)
         per_byte = words / (np.diff(start, append=len(data)) + 3)
         first = np.searchsorted(start, offsets)
         for i, (a, b) in enumerate(zip(first[:-1], first[1:])):
@@ -147,17 +186,37 @@ def _features(texts: pa.Array, table: np.ndarray) -> np.ndarray:
     return out
 
 
+def _with_judged(docs: DataFrame, text: str, tables: list[Broadcast], result: str, kind: T.DataType,
+                 judge: Callable[[np.ndarray], object]) -> DataFrame:
+    """Add what ``judge`` makes of the features of each text.
+
+    With several tables, each is read in a pass of its own that adds to the
+    evidence of every word, so a task never holds more than one.
+    """
+    if len(tables) == 1:
+        return with_computed(docs, text, result, kind,
+                             lambda texts: judge(_features(texts, _word_evidence(texts, tables[0].value))))
+    columns = [c for c in docs.columns if c != result]
+    for i, table in enumerate(tables):
+        docs = with_computed(docs, text, "_part", T.ArrayType(T.DoubleType()),
+                             lambda texts, table=table: _word_evidence(texts, table.value))
+        words = F.zip_with("_words", "_part", lambda x, y: x + y) if i else F.col("_part")
+        docs = stored(docs.withColumn("_words", words).drop("_part"), "word-evidence")
+    docs = docs.select(*quoted(*columns), F.struct(*quoted(text), "_words").alias("_both"))
+    return with_computed(docs, "_both", result, kind, lambda both: judge(_features(*both.flatten()))).drop("_both")
+
+
 @dataclass
 class ToxicityModel:
-    """Evidence by bucket of expressions, and a logistic calibration of the document features."""
+    """Evidence of expressions, and a logistic calibration of the document features."""
 
-    table: Broadcast
+    tables: list[Broadcast]
     center: np.ndarray
     scale: np.ndarray
     weights: np.ndarray
 
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        z = (_features(texts, self.table.value) - self.center) / self.scale @ self.weights[1:] + self.weights[0]
+    def probabilities(self, features: np.ndarray) -> np.ndarray:
+        z = (features - self.center) / self.scale @ self.weights[1:] + self.weights[0]
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
@@ -188,25 +247,25 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         _count_grams, "gram long, toxic long, ordinary long")
     grams = stored(grams.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "grams")
 
-    spark, table = docs.sparkSession, np.zeros(1 << TABLE_BITS, np.float32)
-    strongest = _evidence(grams).groupBy(_bucket(F.col("gram")).cast("int").alias("bucket")).agg(
-        F.max_by(F.col("evidence").cast("float"), F.abs("evidence")).alias("evidence"))
-    found = strongest.toArrow()
-    table[found["bucket"].to_numpy()] = found["evidence"].to_numpy()
-    table = spark.sparkContext.broadcast(table)
+    evidence = stored(_evidence(grams).select("gram", F.col("evidence").cast("float").alias("evidence")), "evidence")
+    n, tables = -(-evidence.count() // TABLE_GRAMS) or 1, []
+    for i in range(n):
+        part = evidence.where(F.pmod(F.xxhash64("gram"), F.lit(n)) == i).toArrow()
+        tables.append(docs.sparkSession.sparkContext.broadcast(
+            _lookup_table(part["gram"].to_numpy(), part["evidence"].to_numpy())))
 
     sample = labels.where("part = 0").orderBy(F.xxhash64("doc_id")).limit(CALIBRATION_ROWS).select("doc_id", "toxic")
-    features = with_computed(docs.join(F.broadcast(sample), "doc_id"), "text", "features", T.ArrayType(T.DoubleType()),
-                             lambda texts: list(_features(texts, table.value))).select("toxic", "features").toArrow()
+    features = _with_judged(docs.join(F.broadcast(sample), "doc_id"), "text", tables, "features",
+                            T.ArrayType(T.DoubleType()), list).select("toxic", "features").toArrow()
     y = features["toxic"].to_numpy().astype(float)
     if not 0 < y.sum() < len(y):
         size = 2 * TOP_WORDS + 1
-        return ToxicityModel(table, np.zeros(size), np.ones(size), np.array([-3.0] + [0.0] * size))
+        return ToxicityModel(tables, np.zeros(size), np.ones(size), np.array([-3.0] + [0.0] * size))
     x = np.array(features["features"].to_pylist())
     center, scale = x.mean(axis=0), x.std(axis=0) + 1e-6
-    return ToxicityModel(table, center, scale, _logistic((x - center) / scale, y))
+    return ToxicityModel(tables, center, scale, _logistic((x - center) / scale, y))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "toxicity") -> DataFrame:
     """Add the probability that each text is toxic; a null text scores as an empty one."""
-    return with_computed(docs, text, score, T.DoubleType(), lambda texts: model.probabilities(texts))
+    return _with_judged(docs, text, model.tables, score, T.DoubleType(), model.probabilities)

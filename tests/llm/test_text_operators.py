@@ -170,6 +170,7 @@ def test_fingerprints_follow_the_next_document(spark):
     r = random.Random(6)
     texts = [" ".join(str(r.randrange(1000)) for _ in range(80)) for _ in range(50)]
     texts[7], texts[20], texts[30], texts[31] = None, "", texts[29], "é"
+    texts[45] = texts[11] + " more"
     ids = [i * i + 3 for i in range(50)]
     docs = spark.createDataFrame([(i, t, "en") for i, t in zip(ids, texts)][::-1], DOCS)
     found = {x.doc_id: x for x in fingerprint_documents(docs).collect()}
@@ -180,5 +181,7 @@ def test_fingerprints_follow_the_next_document(spark):
         edited = with_last_quarter_replaced(text, other)
         assert found[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest() and found[i].n_chars == len(text)
     assert found[ids[29]].near_next == 1 and found[ids[29]].fingerprint == found[ids[30]].fingerprint
+    alike = {ids[30]: ids[29], ids[45]: ids[11]}
+    assert {i: x.class_id for i, x in found.items()} == {i: alike.get(i, i) for i in ids}
     assert found[ids[0]].near_edited > 0.3 > found[ids[0]].near_next
     assert fingerprint_documents(docs.limit(0)).count() == 0 and fingerprint_documents(docs.limit(1)).count() == 1

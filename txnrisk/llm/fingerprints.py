@@ -1,4 +1,4 @@
-"""Document fingerprints by MinHash, and how they compare after an edit and with the next document."""
+"""Document fingerprints by MinHash, how they compare after an edit and with the next document, and classes of alike texts."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.llm.near_duplicates import near_duplicate_classes
 from txnrisk.llm.shingles import MinHasher, shingle_hashes
 from txnrisk.llm.text_blocks import utf8_blocks
 
@@ -72,7 +73,14 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     Documents are dealt out by ranges of doc_id, and the first document of
     each range goes to the range before it as well, so every task sees the
     successor of each of its documents and texts are shuffled once.
+
+    ``class_id`` is the smallest doc_id among the texts that are alike
+    wherever they stand: candidates share a band of a longer signature, and
+    the Jaccard similarity of their full shingle sets is confirmed. It is
+    null for rows without a doc_id.
     """
+    classes = near_duplicate_classes(docs.where("doc_id is not null")).groupBy("doc_id").agg(
+        F.min("component_id").alias("class_id"))
     spark = docs.sparkSession
     key = F.coalesce(F.col("doc_id"), F.lit(-2**63))
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"), key.alias("key"))
@@ -89,7 +97,8 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     else:
         docs = docs.withColumn("to", F.lit(False))
     order = ["part", "to", "key", "text"]
-    return docs.repartition("part").sortWithinPartitions(*order).select(
+    compared = docs.repartition("part").sortWithinPartitions(*order).select(
         (~F.col("to")).alias("own"), "doc_id", "text").mapInArrow(
         _compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
                   "near_edited double, near_next double")
+    return compared.join(classes, "doc_id", "left")

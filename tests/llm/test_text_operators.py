@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from txnrisk.llm import private_data, secret_scan, toxicity
+from txnrisk.llm import language, private_data, secret_scan, toxicity
 from txnrisk.llm.fingerprints import fingerprint_documents, with_last_quarter_replaced
 from txnrisk.llm.language import fit_languages, identify_languages
 from txnrisk.llm.tokenizer import BytePairTokenizer, decode_documents, encode_documents
@@ -166,6 +166,12 @@ def test_languages_on_held_out_rows(spark):
     assert [found[i] for i, _, _ in odd] == [("und", 0.0)] * 3
 
 
+def test_copies_take_one_place_in_the_language_sample(spark):
+    rows = [("aa", i, f"text {i}") for i in range(300)] + [("aa", 5, "text 5")] * 1500
+    sample = language._sample(spark.createDataFrame(rows, "lang string, key long, text string")).collect()
+    assert [x.text for x in sample] == [f"text {i}" for i in range(300)]
+
+
 def test_fingerprints_follow_the_next_document(spark):
     r = random.Random(6)
     texts = [" ".join(str(r.randrange(1000)) for _ in range(80)) for _ in range(50)]

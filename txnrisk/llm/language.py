@@ -168,14 +168,20 @@ def train_network(texts: list[bytes], labels: np.ndarray, languages: list[str],
     return model
 
 
+def _sample(texts: DataFrame) -> DataFrame:
+    """Of each language the different texts with the lowest keys, each once however many copies it has."""
+    order = Window.partitionBy("lang").orderBy("key")
+    chosen = texts.select("lang", "key").distinct().withColumn("n", F.row_number().over(order)) \
+        .where(F.col("n") <= SAMPLE_PER_LANGUAGE)
+    return texts.join(F.broadcast(chosen), ["lang", "key"]).groupBy("lang", "n").agg(F.min("text").alias("text")) \
+        .orderBy("lang", "n").select("lang", "text")
+
+
 def fit_languages(docs: DataFrame) -> LanguageModel | None:
     """Learn from ``text`` and ``lang``, on a bounded sample of each language; none without labelled text."""
     place = F.pmod(F.xxhash64("text"), F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARS + 1)).cast("int") + 1
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = docs.where("lang is not null and length(text) > 0").select("lang", "text") \
-        .select("lang", F.substring("text", place, F.lit(SAMPLE_CHARS)).alias("text")) \
-        .withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_PER_LANGUAGE) \
-        .orderBy("lang", "n").select("lang", "text").toArrow()
+    sample = _sample(docs.where("lang is not null and length(text) > 0").select(
+        "lang", F.xxhash64("text").alias("key"), F.substring("text", place, F.lit(SAMPLE_CHARS)).alias("text"))).toArrow()
     if not len(sample):
         return None
     labels = np.array(sample["lang"].to_pylist())

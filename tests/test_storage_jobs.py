@@ -80,6 +80,14 @@ def test_incremental_load_survives_a_stop_before_commit(spark, odd_dir):
     assert_same(incremental.read_committed(spark, path), con, S.PROCESSED_TABLE_SQL)
 
 
+def test_incremental_load_keeps_rows_without_a_file_name(spark, small_dir):
+    landed = tables.raw_transactions(spark, small_dir).limit(200).withColumn("source_file", F.lit(None).cast("string"))
+    path = run_dir(spark, "incremental-no-file")
+    loaded = incremental.load_new_files(spark, landed, path)
+    assert incremental.read_committed(spark, path).count() == loaded["final_rows"] > 0
+    assert incremental.load_new_files(spark, landed, path)["batch"] is None
+
+
 def test_cardholder_merge_is_idempotent(spark, odd_dir):
     ext = tables.cardholders(spark, odd_dir)
     once = ch.merge_versions(None, ext)

@@ -95,8 +95,9 @@ def load_new_files(spark: SparkSession, landed: DataFrame, table_path: str,
     """
     committed = current_files(read_ledger(spark, table_path)).select("source_file", "raw_rows")
     complete = landed.groupBy("source_file").agg(F.count(F.lit(1)).alias("landed_rows")).join(
-        committed, "source_file").where("landed_rows <= raw_rows").select("source_file")
-    new = landed.join(complete, "source_file", "left_anti")
+        committed.withColumnRenamed("source_file", "file"), F.col("source_file").eqNullSafe(F.col("file"))
+    ).where("landed_rows <= raw_rows").select("file")
+    new = landed.join(complete, F.col("source_file").eqNullSafe(F.col("file")), "left_anti")
     if new.isEmpty():
         return {"batch": None, "raw_rows": 0, "dropped_rows": 0, "final_rows": 0}
     batch = _new_batch_id()
@@ -112,5 +113,7 @@ def read_committed(spark: SparkSession, table_path: str) -> DataFrame:
     Of a file that was loaded again, only the latest batch counts.
     """
     data = read_processed(spark, table_path, extra=BATCH_SCHEMA)
-    files = current_files(read_ledger(spark, table_path)).select("load_batch", "source_file")
-    return data.join(files, ["load_batch", "source_file"], "left_semi").select(*PROCESSED_COLUMNS)
+    files = current_files(read_ledger(spark, table_path)).select(
+        F.col("load_batch").alias("batch"), F.col("source_file").alias("file"))
+    same = (F.col("load_batch") == F.col("batch")) & F.col("source_file").eqNullSafe(F.col("file"))
+    return data.join(files, same, "left_semi").select(*PROCESSED_COLUMNS)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.llm.chat_windows import format_conversations, new_turns, target_texts
 from txnrisk.llm.fingerprints import fingerprint_documents
 from txnrisk.llm.language import fit_languages, identify_languages
 from txnrisk.llm.mixture import mix_sources
@@ -15,8 +17,11 @@ from txnrisk.llm.private_data import KINDS as PRIVATE_KINDS
 from txnrisk.llm.private_data import find_private_data, fit_span_judge
 from txnrisk.llm.secret_scan import find_secrets
 from txnrisk.llm.shards import shard_documents
+from txnrisk.llm.source_divergence import source_divergence
+from txnrisk.llm.stored import stored
 from txnrisk.llm.tokenizer import decode_documents, encode_documents
 from txnrisk.llm.toxicity import fit_toxicity, score_toxicity
+from txnrisk.llm.vector_codes import encode_vectors
 from txnrisk.llm.vector_duplicates import near_duplicate_vectors
 from txnrisk.plans.tables import table_path
 
@@ -117,3 +122,35 @@ def private_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("base", base).select(
         "doc_id", *map(count, PRIVATE_KINDS), F.sha2(_span_text("base").cast("binary"), 256).alias("base_sha256"),
         _span_text("private").alias("spans"))
+
+
+def divergence_of_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every source compared with the others of its language, and the terms it overuses."""
+    return source_divergence(_table(spark, data_dir, "documents"))
+
+
+def conversations_as_windows(turns: DataFrame) -> DataFrame:
+    """Format conversations as training texts, and sum up what these texts say when read back."""
+    windows = format_conversations(turns).withColumn("turns", new_turns()).withColumn("learnt", target_texts())
+    read = windows.select(
+        "conv_id", F.size("turns").alias("n"), F.length("formatted").alias("chars"), F.struct(
+            "stretch", "window", F.array_join(F.transform("turns", lambda t: F.concat(
+                t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "").alias("turns"),
+            F.array_join("learnt", "").alias("learnt")).alias("read"))
+    whole = read.groupBy("conv_id").agg(F.sum("n").alias("n_turns"), F.sum("chars").alias("formatted_chars"),
+                                        F.array_sort(F.collect_list("read")).alias("read"))
+    turns_text, learnt = (F.array_join(F.col("read")[field], "") for field in ("turns", "learnt"))
+    return whole.select(
+        "conv_id", "n_turns", F.sha2(turns_text.cast("binary"), 256).alias("turns_sha256"),
+        F.length(learnt).cast("long").alias("loss_chars"), F.sha2(learnt.cast("binary"), 256).alias("loss_sha256"),
+        "formatted_chars")
+
+
+def codes_of_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight-byte code of every embedding, with its error and that of all embeddings of its label."""
+    found, books = encode_vectors(_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label"))
+    found = stored(found, "vector-codes")
+    of_labels = found.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(str(x) for part in books.entries for x in part.ravel().tolist()).encode()).hexdigest()
+    return found.join(of_labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from txnrisk.config import RiskConfig
 from txnrisk.functions.parse import parse_amount
@@ -57,12 +58,12 @@ def test_resent_transaction_raises_no_velocity_alert(spark, tmp_path):
     assert rules.velocity_alerts(process(raw)).count() == 0
 
 
-def test_hot_card_on_the_stream_equals_the_batch_rule(spark, tmp_path):
-    # One id at several minutes of one file, on a card above the threshold.
+def test_one_id_at_several_times_on_the_stream_equals_the_batch_rule(spark, tmp_path):
+    # One id at several minutes of one file.
     times = ["2024-01-01 10:00:00", "2024-01-01 10:05:00", "2024-01-01 10:08:00"]
     raw = spark.createDataFrame([raw_row("a", t) for t in times], RAW)
     raw.write.parquet(os.path.join(str(tmp_path), "raw_txn.parquet"))
-    found = streams.stream_rapid_succession(spark, str(tmp_path), RiskConfig(hot_key_rows=1, hot_key_tasks=1000))
+    found = streams.stream_rapid_succession(spark, str(tmp_path))
     assert sorted((str(r.timestamp)[11:16], r.mins_since_last_txn) for r in found.collect()) == [
         ("10:05", 5.0), ("10:08", 3.0)]
 
@@ -90,3 +91,13 @@ def test_csv_columns_go_by_each_files_header(spark, tmp_path):
     (tmp_path / "c.csv").write_text("transaction_id,user_id\nx,y\n")
     with pytest.raises(Exception, match="no header"):
         read_raw_csv(spark, str(tmp_path)).collect()
+
+
+def test_cents_count_beside_a_huge_amount(spark):
+    from txnrisk.operators.clean import process
+    from txnrisk.operators.history import history_features
+
+    rows = [raw_row("a", "2024-01-01 10:00:00"), raw_row("b", "2024-01-03 10:00:00"), raw_row("c", "2024-01-03 11:00:00")]
+    rows = spark.createDataFrame(rows, RAW).withColumn("amount", F.expr("if(transaction_id = 'a', '1e17', '12.34')"))
+    found = {r.transaction_id: r.spend_24h for r in history_features(process(rows)).collect()}
+    assert found == {"a": 0.0, "b": 0.0, "c": 12.34}

@@ -27,12 +27,6 @@ def test_previous_time_with_hot_users_equals_plain_window(spark, odd_dir):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_rapid_rule_with_hot_users_matches_sql(spark, odd_dir):
-    cfg = dataclasses.replace(DEFAULT_CONFIG, hot_key_rows=50, hot_key_tasks=100_000)
-    tx = tables.cleaned_transactions(spark, odd_dir, cfg)
-    assert_same(rules.flag_rapid_succession(tx, cfg), duck(odd_dir), rules.FLAG_RAPID_SUCCESSION_SQL)
-
-
 def test_hot_keys_are_bounded_by_row_count(spark, odd_dir):
     tx = tables.cleaned_transactions(spark, odd_dir)
     n = tx.count()

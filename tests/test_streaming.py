@@ -8,7 +8,7 @@ import pytest
 from tests.compare import assert_same, duck
 from txnrisk.operators import reports, rules
 from txnrisk.plans import analytics, storage, streams
-from txnrisk.streaming import jobs
+from txnrisk.streaming import jobs, rapid
 
 CASES = [
     (streams.stream_etl_load, storage.PROCESSED_TABLE_SQL),
@@ -59,12 +59,27 @@ def test_late_row_between_two_earlier_rows_updates_their_gaps(spark, tmp_path):
     assert dict(zip(got.transaction_id, got.mins_since_last_txn))["c"] == 7.0
 
 
-def test_stream_rapid_succession_with_hot_cards_split_by_minute(spark, odd_dir):
-    import dataclasses
-
-    from txnrisk.config import DEFAULT_CONFIG
-
-    # With a low threshold the busiest cards are keyed per minute.
-    cfg = dataclasses.replace(DEFAULT_CONFIG, hot_key_rows=100, hot_key_tasks=100_000)
-    got = streams.stream_rapid_succession(spark, odd_dir, cfg)
-    assert_same(got, duck(odd_dir), rules.FLAG_RAPID_SUCCESSION_SQL)
+def test_rows_count_however_late_they_land(spark, tmp_path):
+    """Made-up rows that land up to two years late, a repeated one among them, one micro-batch each."""
+    from txnrisk.operators.clean import process
+    from txnrisk.schema import RAW_SCHEMA
+
+    times = ["10:00:00", "10:09:30", "10:30:00", "10:04:00", "23:59:00", "10:25:00", "10:09:30", "10:29:59", "10:09:30"]
+    batches = [[("a", "2024-01-10 " + t)] for t in times] + [[("b", "2024-01-11 00:05:00"), ("b", "2024-01-11 00:05:00")]]
+    rows = [[{**dict.fromkeys(RAW_SCHEMA.names), "transaction_id": i, "user_id": "U1", "timestamp": t, "amount": "1",
+              "is_fraud": "False", "source_file": "f", "landed_at": dt.datetime(2024, 1, 11) + dt.timedelta(days=70 * n)}
+             for i, t in batch] for n, batch in enumerate(batches)]
+    path, seen = str(tmp_path / "rapid"), []
+    for n, batch in enumerate(rows):
+        part = process(spark.createDataFrame(batch, RAW_SCHEMA))
+        rapid.take_in(part, n, path)
+        seen += batch
+        if n == 5:
+            rapid.take_in(part, n, path)  # a run that stopped after storing the batch does it again
+            rapid.compact_history(spark, path, most_loads=2)
+        if n in (3, 5, len(rows) - 1):
+            wanted = rules.flag_rapid_succession(process(spark.createDataFrame(seen, RAW_SCHEMA)))
+            found = rapid.current_rapid_alerts(spark, path)
+            key = ["transaction_id", "timestamp", "mins_since_last_txn"]
+            assert sorted(map(tuple, found.select(key).collect())) == sorted(map(tuple, wanted.select(key).collect()))
+            assert wanted.count() > 1

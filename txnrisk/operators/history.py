@@ -21,22 +21,25 @@ def _totals_before(tx: DataFrame) -> DataFrame:
 
     A total over a period is the card's running total at its end less that at
     its start. Running totals are taken inside each day and added to those of
-    the days before, so a very busy card is spread over its days.
+    the days before, so a very busy card is spread over its days. Amounts are
+    summed as decimals, of which no cent gets lost beside a huge one; they count
+    up to 10^25 either way.
     """
     second = F.unix_seconds("timestamp")
+    amount = F.greatest(F.least("amount", F.lit(1e25)), F.lit(-1e25)).cast("decimal(38,6)").alias("amount")
     rows = tx.select("user_id", F.lit(None).cast("string").alias("transaction_id"), F.lit(None).cast("int").alias("back"),
-                     second.alias("at"), F.lit(1).alias("n"), "amount", second.alias("last"))
+                     second.alias("at"), F.lit(1).alias("n"), amount, second.alias("last"))
     asked = tx.select("user_id", "transaction_id", F.explode(F.array(F.lit(0), F.lit(DAY), F.lit(MONTH))).alias("back"),
                       second.alias("second")).select(
         "user_id", "transaction_id", "back", (F.col("second") - F.col("back")).alias("at"), F.lit(0).alias("n"),
-        F.lit(0.0).alias("amount"), F.lit(None).cast("long").alias("last"))
+        F.lit(0).cast("decimal(38,6)").alias("amount"), F.lit(None).cast("long").alias("last"))
     both = rows.union(asked).withColumn("day", F.floor(F.col("at") / DAY))
 
     earlier_days = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = both.groupBy("user_id", "day").agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"),
                                               F.max("last").alias("last")).select(
         "user_id", "day", F.coalesce(F.sum("n").over(earlier_days), F.lit(0)).alias("n_before"),
-        F.coalesce(F.sum("amount").over(earlier_days), F.lit(0.0)).alias("amount_before"),
+        F.coalesce(F.sum("amount").over(earlier_days), F.lit(0)).alias("amount_before"),
         F.max("last").over(earlier_days).alias("last_before"))
     # Questions stand before the rows of their second, which therefore don't count.
     so_far = Window.partitionBy("user_id", "day").orderBy("at", "n").rowsBetween(Window.unboundedPreceding, 0)
@@ -49,8 +52,8 @@ def _totals_before(tx: DataFrame) -> DataFrame:
 
     n, amount = F.col("n") + F.col("n_before"), F.col("amount") + F.col("amount_before")
     return running.groupBy("transaction_id").agg(
-        within(n, DAY).alias("txns_24h"), within(amount, DAY).alias("spend_24h"),
-        within(n, MONTH).alias("txns_30d"), within(amount, MONTH).alias("spend_30d"),
+        within(n, DAY).alias("txns_24h"), within(amount, DAY).cast("double").alias("spend_24h"),
+        within(n, MONTH).alias("txns_30d"), within(amount, MONTH).cast("double").alias("spend_30d"),
         F.max(F.when(F.col("back") == 0, F.coalesce("last", "last_before"))).alias("last"))
 
 

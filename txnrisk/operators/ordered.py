@@ -81,6 +81,26 @@ def with_previous_time(
     )
 
 
+def with_recent_previous(df: DataFrame, key: str, time_col: str, tie_breakers: Sequence[str], value: Column,
+                         seconds: int, out: str) -> DataFrame:
+    """Add ``out``: ``value`` of the same key's previous row, if that lies at most ``seconds`` earlier.
+
+    Time is cut into blocks six times that long, and windows run per key and
+    block, so a key's rows are spread over tasks however many it has. Rows at
+    a block's end are copied into the next one, as its first rows may follow
+    them. Rows go by ``time_col``, then by ``tie_breakers``, nulls first.
+    """
+    length = 6 * seconds
+    at = F.unix_seconds(F.col(time_col))
+    copies = F.when(F.pmod(at, F.lit(length)) >= length - seconds, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    rows = df.withColumn("__copy", F.explode(copies)).withColumn("__block", F.floor(at / length) + F.col("__copy"))
+    w = Window.partitionBy(key, "__block").orderBy(time_col, *[F.col(c).asc_nulls_first() for c in tie_breakers])
+    previous = F.lag(F.struct(F.col(time_col).alias("time"), value.alias("value"))).over(w)
+    rows = rows.withColumn("__previous", previous).where("__copy = 0")
+    recent = F.unix_micros(F.col(time_col)) - F.unix_micros("__previous.time") <= seconds * 1_000_000
+    return rows.withColumn(out, F.when(recent, F.col("__previous.value"))).drop("__copy", "__block", "__previous")
+
+
 def with_recent_count(
     df: DataFrame,
     key: str,

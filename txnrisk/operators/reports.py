@@ -124,8 +124,11 @@ def fraud_by_merchant_category(tx: DataFrame) -> DataFrame:
     return _breakdown(tx, "merchant_category").orderBy(F.col("merchant_category").asc_nulls_last())
 
 
-def dashboard_aggregates(tx: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Every figure behind the dashboard from one pass over the table.
+DASHBOARD_KEYS = ("fraud_reason", "country", "txn_date", "user_id")
+
+
+def dashboard_aggregates(tx: DataFrame, config: RiskConfig = DEFAULT_CONFIG, by: tuple[str, ...] = ()) -> DataFrame:
+    """Every figure behind the dashboard from one pass over the table, for each value of the ``by`` columns.
 
     One grouping-sets aggregate over (), fraud_reason, country, txn_date and
     user_id: Spark expands each row once per set and combines the copies
@@ -134,11 +137,10 @@ def dashboard_aggregates(tx: DataFrame, config: RiskConfig = DEFAULT_CONFIG) ->
     """
     fraud = _fraud()
     keyed = tx.select(
-        "fraud_reason", "country", "txn_date", "user_id", "amount", fraud.alias("__fraud"))
+        *by, *DASHBOARD_KEYS, "amount", fraud.alias("__fraud"))
     f = F.col("__fraud")
     return keyed.groupingSets(
-        [[], ["fraud_reason"], ["country"], ["txn_date"], ["user_id"]],
-        "fraud_reason", "country", "txn_date", "user_id",
+        [list(by), *([*by, k] for k in DASHBOARD_KEYS)], *by, *DASHBOARD_KEYS,
     ).agg(
         F.grouping_id().alias("gid"),
         F.count(F.lit(1)).alias("rows"),
@@ -154,19 +156,30 @@ def dashboard_aggregates(tx: DataFrame, config: RiskConfig = DEFAULT_CONFIG) ->
 def _grouping_id(key: str | None) -> int:
     # grouping_id sets a bit for every grouping column left out of the set,
     # first column highest.
-    cols = ["fraud_reason", "country", "txn_date", "user_id"]
-    return sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c != key)
+    return sum(1 << (len(DASHBOARD_KEYS) - 1 - i) for i, c in enumerate(DASHBOARD_KEYS) if c != key)
+
+
+def merged_aggregates(parts: DataFrame) -> DataFrame:
+    """One set of dashboard figures from those of several loads."""
+    same = ("gid", *DASHBOARD_KEYS)
+    figures = [c for c in parts.columns if c not in (*same, "landing_day")]
+    return parts.groupBy(*same).agg(*[(F.max if c == "max_amount" else F.sum)(c).alias(c) for c in figures])
 
 
 def dashboard_tables(tx: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
-    """Every table behind the dashboard, by name, all derived from one aggregate.
+    """Every table behind the dashboard, by name, all derived from one aggregate."""
+    return tables_of_aggregates(dashboard_aggregates(tx, config), config)
+
+
+def tables_of_aggregates(aggregates: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
+    """The dashboard's tables from its figures.
 
-    The aggregate (a row per user, day, country, reason and one total) is
+    The figures (a row per user, day, country, reason and one total) are
     checkpointed to the shared folder, so the transactions are read once
     and each table is a small query over the saved rows.
     """
-    ensure_checkpoint_dir(tx.sparkSession)
-    agg = dashboard_aggregates(tx, config).checkpoint(eager=True)
+    ensure_checkpoint_dir(aggregates.sparkSession)
+    agg = aggregates.checkpoint(eager=True)
 
     def part(key: str | None) -> DataFrame:
         return agg.filter(F.col("gid") == F.lit(_grouping_id(key)))

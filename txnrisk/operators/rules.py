@@ -6,13 +6,15 @@ Rules read the processed table and tag hits with a literal reason and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.config import DEFAULT_CONFIG, RiskConfig
 from txnrisk.functions import is_rapid, minutes_between
 from txnrisk.operators.clean import with_cleaned
-from txnrisk.operators.ordered import with_previous_time, with_recent_count
+from txnrisk.operators.ordered import with_previous_time, with_recent_count, with_recent_previous
 from txnrisk.operators.reconcile import LATEST_VERSIONS_SQL, latest_versions
 
 
@@ -101,9 +103,16 @@ def with_minutes_since_last(tx: DataFrame, config: RiskConfig = DEFAULT_CONFIG)
     return prev.withColumn("mins_since_last_txn", minutes_between("__prev_ts", "timestamp")).drop("__prev_ts")
 
 
+def with_recent_gap(tx: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Add ``mins_since_last_txn`` where the user's previous transaction is close enough to be rapid, else null."""
+    prev = with_recent_previous(tx, "user_id", "timestamp", GAP_TIE_BREAKERS, F.col("timestamp"),
+                                math.ceil(config.rapid_minutes * 60), "__prev_ts")
+    return prev.withColumn("mins_since_last_txn", minutes_between("__prev_ts", "timestamp")).drop("__prev_ts")
+
+
 def flag_rapid_succession(tx: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rule 03: transactions under the limit after the same user's previous one."""
-    gaps = with_minutes_since_last(tx, config)
+    gaps = with_recent_gap(tx, config)
     return (
         gaps.filter(is_rapid("mins_since_last_txn", config.rapid_minutes))
         .select(
@@ -135,14 +144,20 @@ def velocity_alerts(tx: DataFrame, window_minutes: int = 10, min_count: int = 3,
     )
 
 
+def _rule_hits(config: RiskConfig) -> dict[str, Column]:
+    """What each rule lists, for rows that carry the gap to the user's previous transaction."""
+    return {
+        "HIGH_AMOUNT": F.col("amount") > F.lit(config.high_amount_threshold),
+        "FOREIGN_COUNTRY": F.coalesce(F.col("is_foreign_txn"), F.lit(False)),
+        "RAPID_SUCCESSION": is_rapid("mins_since_last_txn", config.rapid_minutes),
+    }
+
+
 def rule_alerts_combined(tx: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per rule hit of the three rules, tagged with the rule name."""
-    cols = ["transaction_id", "user_id", "timestamp", "amount"]
-    high = flag_high_amount(tx, config).select(F.lit("HIGH_AMOUNT").alias("rule"), *cols, "country")
-    foreign = flag_foreign_country(tx).select(
-        F.lit("FOREIGN_COUNTRY").alias("rule"), *cols, F.col("fraud_country").alias("country"))
-    rapid = flag_rapid_succession(tx, config).select(F.lit("RAPID_SUCCESSION").alias("rule"), *cols, "country")
-    return high.unionByName(foreign).unionByName(rapid)
+    """One row per rule hit of the three rules, tagged with the rule name; the rules are marked in one pass."""
+    hits = F.array_compact(F.array(*[F.when(hit, F.lit(rule)) for rule, hit in _rule_hits(config).items()]))
+    return with_recent_gap(tx, config).select(
+        F.explode(hits).alias("rule"), "transaction_id", "user_id", "timestamp", "amount", "country")
 
 
 def rule_label_agreement(tx: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -152,12 +167,8 @@ def rule_label_agreement(tx: DataFrame, config: RiskConfig = DEFAULT_CONFIG) ->
     pass (the rapid rule needs the per-user gap), then one aggregate counts
     everything, so no hit list is joined back.
     """
-    gaps = with_minutes_since_last(tx, config)
-    hits = {
-        "HIGH_AMOUNT": F.col("amount") > F.lit(config.high_amount_threshold),
-        "FOREIGN_COUNTRY": F.coalesce(F.col("is_foreign_txn"), F.lit(False)),
-        "RAPID_SUCCESSION": is_rapid("mins_since_last_txn", config.rapid_minutes),
-    }
+    gaps = with_recent_gap(tx, config)
+    hits = _rule_hits(config)
     aggs = []
     for rule, hit in hits.items():
         labelled = F.col("is_fraud") & (F.col("fraud_reason") == F.lit(rule))

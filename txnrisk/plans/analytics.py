@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from txnrisk.operators import (
     approx, cardholders, clean, history, landing, profile, quality, reconcile, reports, risk, rules)
 from txnrisk.plans import tables
-from txnrisk.plans.storage import txn_latest_version
 from txnrisk.plans.tables import cleaned_transactions, raw_transactions
 
 
@@ -191,11 +190,12 @@ def data_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def txn_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.history_features(txn_latest_version(spark, data_dir))
+    return history.history_features(reconcile.latest_versions(cleaned_transactions(spark, data_dir)))
 
 
 def common_purchase_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.common_purchase_points(txn_latest_version(spark, data_dir), tables.merchant_directory(spark, data_dir))
+    return history.common_purchase_points(reconcile.latest_versions(cleaned_transactions(spark, data_dir)),
+                                          tables.merchant_directory(spark, data_dir))
 
 
 def landing_lag_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,14 @@ from __future__ import annotations
 import argparse
 import json
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.config import DEFAULT_CONFIG, RiskConfig
 from txnrisk.operators.clean import process
+from txnrisk.sources.partitioned import PartitionedTable
 from txnrisk.sources.processed import register_processed, write_processed
 from txnrisk.sources.raw import read_raw_csv, read_raw_table
 
@@ -38,6 +40,27 @@ def load_processed(raw: DataFrame, processed_path: str, config: RiskConfig = DEF
     return counts
 
 
+def reload_month(raw: DataFrame, table: PartitionedTable, year: int, month: int,
+                 config: RiskConfig = DEFAULT_CONFIG) -> dict:
+    """Load one month of ``raw`` anew and put it in the place of what the table has of it.
+
+    Other months and their files stay as they are, and readers see the old
+    month until the new one is complete. Returns raw, dropped and final row
+    counts; rows of other months count as neither dropped nor final.
+    """
+    observed = {name: Observation(f"{name}-{uuid.uuid4().hex}") for name in ("raw", "kept", "final")}
+    tx = process(raw.observe(observed["raw"], F.count(F.lit(1)).alias("n")), config).observe(
+        observed["kept"], F.count(F.lit(1)).alias("n"))
+    keys = (str(year), str(month))
+    of_month = tx.where((F.col("txn_year") == keys[0]) & (F.col("txn_month") == keys[1])).observe(
+        observed["final"], F.count(F.lit(1)).alias("n"))
+    table.replace(of_month, emptied=[keys])
+    n = {name: o.get["n"] for name, o in observed.items()}
+    counts = {"raw_rows": n["raw"], "dropped_rows": n["raw"] - n["kept"], "final_rows": n["final"]}
+    log.info("reloaded %s-%s of %s: %s", year, month, table.path, counts)
+    return counts
+
+
 def run_etl(spark: SparkSession, raw_path: str, processed_path: str, raw_format: str = "csv",
             table_name: str | None = "processed", config: RiskConfig = DEFAULT_CONFIG) -> dict:
     """Read the raw zone, load it, and make the table and its partitions queryable."""

@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators import cardholders as ch
-from txnrisk.operators import clean, reconcile, risk
+from txnrisk.operators import clean, reconcile, reports, risk, summaries
 from txnrisk.operators.clean import CLEANED_TRANSACTIONS_SQL, with_cleaned
 from txnrisk.plans import tables
-from txnrisk.plans.etl import load_processed
+from txnrisk.plans.etl import load_processed, reload_month
+from txnrisk.schema import PARTITION_COLUMNS, PROCESSED_SCHEMA
 from txnrisk.session import run_dir
 from txnrisk.sources import incremental
 from txnrisk.sources.catalog import discover_csv_table
+from txnrisk.sources.partitioned import PartitionedTable
 from txnrisk.sources.processed import (
     partition_counts,
     read_processed as read_processed_table,
@@ -126,24 +128,57 @@ def _in_two_loads(rows: DataFrame, time: str) -> list[DataFrame]:
 
 
 def cardholder_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the card-holder extract into the versions table; return current rows."""
-    path = run_dir(spark, "cardholders")
-    stored = None
-    for n, part in enumerate(_in_two_loads(tables.cardholders(spark, data_dir), "updated_at")):
-        # A new folder for each load: the table is never overwritten while it is read.
-        ch.merge_versions(stored, part).write.parquet(os.path.join(path, f"versions-{n}"))
-        stored = spark.read.parquet(os.path.join(path, f"versions-{n}"))
-    return ch.cardholder_current(stored)
+    """Merge the card-holder extract into the versions table, by month of change; return current rows."""
+    extract = tables.cardholders(spark, data_dir).withColumn("updated_month", F.date_format("updated_at", "yyyy-MM"))
+    table = PartitionedTable(run_dir(spark, "cardholders"), extract.schema, ("updated_month",))
+    for part in _in_two_loads(extract, "updated_at"):
+        table.merge(part, DataFrame.distinct)
+    return ch.cardholder_current(table.read(spark))
 
 
 def txn_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the cleaned rows into a table keyed by transaction id; return it."""
-    path = run_dir(spark, "latest")
-    stored = None
-    for n, part in enumerate(_in_two_loads(tables.cleaned_transactions(spark, data_dir), "landed_at")):
-        reconcile.upsert_latest(stored, part).write.parquet(os.path.join(path, f"version-{n}"))
-        stored = spark.read.parquet(os.path.join(path, f"version-{n}"))
-    return stored
+    table = PartitionedTable(run_dir(spark, "latest"), PROCESSED_SCHEMA, PARTITION_COLUMNS)
+    for part in _in_two_loads(tables.cleaned_transactions(spark, data_dir), "landed_at"):
+        table.merge(part, reconcile.latest_versions, key="transaction_id")
+    return table.read(spark)
+
+
+def reload_processed_month(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 2) -> DataFrame:
+    """Load what landed by the end of a month, then reload that month with all that landed since."""
+    table = PartitionedTable(run_dir(spark, "processed-months"), PROCESSED_SCHEMA, PARTITION_COLUMNS)
+    end = F.add_months(F.make_date(F.lit(year), F.lit(month), F.lit(1)), 1).cast("timestamp")
+    table.replace(tables.cleaned_transactions(spark, data_dir).where(F.col("landed_at") < end))
+    reload_month(tables.raw_transactions(spark, data_dir), table, year, month)
+    return table.read(spark)
+
+
+def dashboard_from_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard from figures stored for each landing day, so that a new day needs no old transactions."""
+    tx = tables.cleaned_transactions(spark, data_dir)
+    figures = summaries.dashboard_figures(tx)
+    table = PartitionedTable(run_dir(spark, "dashboard-figures"), figures.schema, ("landing_day",))
+    for part in _in_two_loads(tx.withColumn("day", F.date_trunc("day", "landed_at")), "day"):
+        table.replace(summaries.dashboard_figures(part))
+    merged = reports.merged_aggregates(table.read(spark))
+    return reports.dashboard_summary(reports.tables_of_aggregates(merged))
+
+
+def fraud_daily_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily fraud as known after each landing day, from the figures that each of them added."""
+    table = PartitionedTable(run_dir(spark, "fraud-added"), summaries.ADDED_SCHEMA, ("landing_day",))
+    tx = tables.cleaned_transactions(spark, data_dir)
+    for part in _in_two_loads(tx.withColumn("day", F.date_trunc("day", "landed_at")), "day"):
+        table.replace(summaries.fraud_added(part))
+    return summaries.fraud_as_reported(table.read(spark))
+
+
+def approx_active_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards in use in the 7 and 30 days up to each day, estimated from one stored sketch for each day."""
+    table = PartitionedTable(run_dir(spark, "cards-by-day"), summaries.CARDS_SCHEMA, ("txn_date",))
+    for part in _in_two_loads(tables.cleaned_transactions(spark, data_dir), "landed_at"):
+        table.merge(summaries.cards_by_day(part), summaries.merged_cards)
+    return summaries.active_cards(table.read(spark))
 
 
 # DuckDB statements of what the storage jobs return, over the same tables.
@@ -180,3 +215,7 @@ SELECT * FROM (
   FROM raw_txn r) x
 WHERE len(failed_fields) > 0
 """
+
+RELOADED_MONTH_SQL = with_cleaned("""
+SELECT * FROM t WHERE txn_year = '2024' AND txn_month = '2' OR landed_at < TIMESTAMP '2024-03-01'
+""")

@@ -2,25 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from txnrisk.session import run_dir
+from txnrisk.sources.raw import named_cell, read_csv_cells
 
-def discover_csv_table(spark: SparkSession, path: str, name: str = "raw", sampling_ratio: float = 1.0) -> DataFrame:
-    """Infer column names and types of the CSV files under ``path`` and register them.
+#: Types that a column may turn out to have, from the narrowest on; any other text stays text.
+TYPES = ("int", "bigint", "double", "boolean", "timestamp")
 
-    Inference reads the data once (or the ``sampling_ratio`` share of it,
-    which bounds the cost on a large landing area); the table is then an
-    external CSV table with that schema, returned as read through the catalog.
+
+def _as_type(value: Column, type_name: str) -> Column:
+    if type_name == "timestamp":
+        return F.try_to_timestamp(value, F.lit("yyyy-MM-dd HH:mm:ss"))
+    return value.try_cast(type_name)
+
+
+def discover_csv_table(spark: SparkSession, path: str, name: str = "raw") -> DataFrame:
+    """Infer the columns of the CSV files under ``path`` and register their rows as a table.
+
+    Columns go by the names in each file's header, whatever their order, and a
+    file without one of them has nulls there. A column gets the narrowest type
+    that all its values in all files have. The table holds the typed rows,
+    stored once in the shared working folder, since a table over the files
+    themselves would take columns by position.
     """
-    inferred = (
-        spark.read.option("header", "true").option("inferSchema", "true")
-        .option("samplingRatio", str(sampling_ratio)).option("escape", '"')
-        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
-    )
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in inferred.schema.fields)
+    rows, names = read_csv_cells(spark, path)
+    values = rows.select(*[named_cell(n).alias(f"c{i}") for i, n in enumerate(names)])
+    fits = values.agg(*[F.coalesce(F.every(F.col(c).isNull() | _as_type(F.col(c), t).isNotNull()), F.lit(False)).alias(
+        f"{c}_{t}") for c in values.columns for t in TYPES]).first()
+    some = values.agg(*[F.count(c).alias(c) for c in values.columns]).first() if names else {}
+    types = [next((t for t in TYPES if some[c] and fits[f"{c}_{t}"]), "string") for c in values.columns]
+    stored = run_dir(spark, "discovered")
+    values.select(*[(F.col(c) if t == "string" else _as_type(F.col(c), t)).alias(n)
+                    for c, t, n in zip(values.columns, types, names)]).write.parquet(stored)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(
-        f"CREATE TABLE {name} ({cols}) USING csv "
-        f"OPTIONS (header 'true', escape '\"', timestampFormat 'yyyy-MM-dd HH:mm:ss') LOCATION '{path}'"
-    )
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{stored}'")
     return spark.table(name)

@@ -1,232 +1,115 @@
-"""Rapid-succession detection on a stream, exact under late and out-of-order rows.
-
-State is kept per user (``applyInPandasWithState``): the user's rows of the
-last ``horizon`` of landing time, plus the last row before that, each with
-its current gap. Cards known to be hot are keyed per (card, minute) instead,
-so no key or task holds a hot card's history; each of their minutes also
-reports its first row and last time, which links the minutes when the
-alerts are read, and a minute's state is dropped once the event-time
-watermark is a horizon past it. A micro-batch merges the user's new rows into that ordered
-list, recomputes the gaps, and emits a new version of every row whose gap
-is new or changed, so a late row that falls between two earlier ones also
-updates the gap of the row after it. The sink is an append-only log of row
-versions; the current alerts are the latest version of each row that is
-rapid. Rows are at most ``horizon`` late by landing time, so an older row can
-never again change a gap and leaves the state.
+"""Rapid-succession detection on a stream, exact however late a row lands.
+
+A row is rapid if its card's previous row lies less than ten minutes before
+it, so only rows that close can matter. Every micro-batch is first added to a
+stored history, by card and day. Then each new row looks up its neighbours
+there, and alerts are logged for new rows and for earlier rows that a new one
+has moved closer to. The history has no time limit and survives restarts.
+
+A further row can only bring a card's rows closer together: an alert never
+goes away, and its gap only shrinks. The current alerts are therefore the
+smallest gap logged for each row, and logging one twice does no harm.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
+from collections import defaultdict
+from datetime import timedelta
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from txnrisk.config import DEFAULT_CONFIG, RiskConfig
-from txnrisk.session import ship_package
-
-# Columns kept per row, in the order that ranks a user's rows after time.
-ORDER_COLUMNS = (
-    "ts_us", "transaction_id", "amount", "landed_us", "source_file", "merchant", "merchant_category",
-    "country", "card_present", "is_fraud", "fraud_reason",
-)
-STATE_SCHEMA = "rows BINARY, seq LONG, max_landed_us LONG, pruned BOOLEAN"
-# Row events carry a row's current gap; bucket events (hot cards only) carry
-# a time bucket's first row and last time, used to link buckets.
-EVENT_SCHEMA = (
-    "kind STRING, row_key STRING, version LONG, transaction_id STRING, user_id STRING, ts_us LONG, "
-    "amount DOUBLE, country STRING, merchant STRING, mins_since_last_txn DOUBLE, is_rapid BOOLEAN, "
-    "bucket LONG, last_us LONG, first_key STRING"
-)
-# Bucket of rows of ordinary card holders: one state key per holder.
-WHOLE = -1
-_DAY_US = 86_400_000_000
-
-
-def _row_keys(rows: pd.DataFrame, taken: set[str], bucket: int) -> list[str]:
-    """Keys unique among a user's rows: time bucket, id, landing time, file and an occurrence number.
-
-    Each bucket numbers its own rows, so the bucket is part of the key. Rows sharing the others come from one file, so they arrive in the
-    same micro-batch; the occurrence number tells them apart.
-    """
-    keys = []
-    for tid, landed, source in zip(rows["transaction_id"], rows["landed_us"], rows["source_file"]):
-        base = f"{bucket}|{tid}|{landed}|{source}|"
-        k = 0
-        while f"{base}{k}" in taken:
-            k += 1
-        key = f"{base}{k}"
-        taken.add(key)
-        keys.append(key)
-    return keys
-
-
-def _to_bytes(rows: pd.DataFrame) -> bytes:
-    table = pa.Table.from_pandas(rows, preserve_index=False)
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema) as writer:
-        writer.write_table(table)
-    return sink.getvalue().to_pybytes()
-
-
-def _from_bytes(data: bytes) -> pd.DataFrame:
-    return pa.ipc.open_stream(pa.py_buffer(data)).read_all().to_pandas()
-
-
-def _gap_minutes(ts_us: np.ndarray, prev_us: np.ndarray) -> np.ndarray:
-    # Minutes rounded half up to 2 decimals, as the batch rule does.
-    minutes = (ts_us - prev_us) / 60_000_000.0
-    return np.floor(minutes * 100.0 + 0.5) / 100.0
-
-
-def _sort(rows: pd.DataFrame) -> pd.DataFrame:
-    """Rows in rank order: by time, and by the other rank columns only where times tie."""
-    ts = rows["ts_us"].to_numpy(dtype="int64")
-    order = np.argsort(ts, kind="stable")
-    if len(ts) > 1 and (np.diff(ts[order]) == 0).any():
-        return rows.sort_values(list(ORDER_COLUMNS), na_position="first", kind="mergesort").reset_index(drop=True)
-    return rows.iloc[order].reset_index(drop=True)
-
-
-def make_state_function(rapid_minutes: float, horizon_days: int, bucket_seconds: int = 60):
-    """The per-key update for ``applyInPandasWithState``."""
-    horizon_us = horizon_days * _DAY_US
-    bucket_us = bucket_seconds * 1_000_000
-
-    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        if state.hasTimedOut or not parts:
-            # A hot card's time bucket older than the lateness horizon: no row
-            # can reach it any more.
-            state.remove()
-            return
-        user, bucket = key[0], int(key[1])
-        new = pd.concat(parts, ignore_index=True)
-        if state.exists:
-            stored, seq, max_landed, pruned = state.get
-            old = _from_bytes(stored).assign(fresh=False)
-            taken = set(old["row_key"])
-        else:
-            old, seq, max_landed, pruned = None, 0, None, False
-            taken = set()
-        new = new.assign(gap=np.nan, fresh=True, row_key=_row_keys(new, taken, bucket))
-        rows = _sort(pd.concat([old, new], ignore_index=True) if old is not None and len(old) else new)
-
-        ts = rows["ts_us"].to_numpy(dtype="int64")
-        gaps = np.full(len(rows), np.nan)
-        if len(rows) > 1:
-            gaps[1:] = _gap_minutes(ts[1:], ts[:-1])
-        if pruned and len(rows):
-            gaps[0] = rows["gap"].iloc[0]
-        before = rows["gap"].to_numpy(dtype="float64")
-        changed = rows["fresh"].to_numpy() | ~((before == gaps) | (np.isnan(before) & np.isnan(gaps)))
-        rows["gap"] = gaps
-        seq += 1
-
-        out = rows[changed]
-        events = pd.DataFrame({
-            "kind": "row", "row_key": out["row_key"], "version": seq, "transaction_id": out["transaction_id"],
-            "user_id": user, "ts_us": out["ts_us"], "amount": out["amount"], "country": out["country"],
-            "merchant": out["merchant"], "mins_since_last_txn": out["gap"],
-            "is_rapid": (out["gap"] < rapid_minutes).fillna(False).astype(bool),
-            "bucket": bucket, "last_us": None, "first_key": None,
-        })
-        if bucket != WHOLE:
-            summary = pd.DataFrame([{
-                "kind": "bucket", "row_key": f"bucket:{bucket}", "version": seq, "transaction_id": None,
-                "user_id": user, "ts_us": int(ts[0]), "amount": None, "country": None, "merchant": None,
-                "mins_since_last_txn": None, "is_rapid": False, "bucket": bucket, "last_us": int(ts[-1]),
-                "first_key": rows["row_key"].iloc[0],
-            }])
-            events = pd.concat([events, summary], ignore_index=True)
-            # Drop the bucket once the event-time watermark is a horizon past it.
-            state.setTimeoutTimestamp(int((bucket + 1) * bucket_us // 1000 + horizon_us // 1000))
-
-        landed = new["landed_us"].max()
-        max_landed = int(landed if max_landed is None else max(max_landed, landed))
-        horizon = max_landed - horizon_us
-        older = np.flatnonzero(ts < horizon)
-        if len(older) > 1:
-            rows = rows.iloc[older[-1]:].reset_index(drop=True)
-            pruned = True
-        keep = rows.drop(columns=["fresh"])
-        state.update((_to_bytes(keep), seq, max_landed, bool(pruned)))
-        yield events
-
-    return update
-
-
-def rapid_events(tx_stream: DataFrame, config: RiskConfig = DEFAULT_CONFIG, hot_users: DataFrame | None = None,
-                 lateness_days: int = 30, margin_days: int = 2, bucket_seconds: int = 60) -> DataFrame:
-    """Versions of per-row gap results for a cleaned stream, keyed by row.
-
-    ``hot_users`` (a bounded list of user_id, fixed for the life of the
-    checkpoint) names cards whose rows are keyed per time bucket instead of
-    per card, so no state key or task holds a hot card's whole history.
+from txnrisk.functions.derive import is_rapid, minutes_between
+from txnrisk.operators.ordered import with_recent_previous
+from txnrisk.operators.rules import GAP_TIE_BREAKERS
+from txnrisk.schema import PROCESSED_SCHEMA
+from txnrisk.sources.partitioned import PartitionedTable, read_or_empty
+
+ROW_COLUMNS = ("user_id", "timestamp", *GAP_TIE_BREAKERS)
+#: A row is known by the micro-batch it came in and its number there.
+IDENTITY = ("batch", "row_number")
+HISTORY_SCHEMA = T.StructType([
+    *(PROCESSED_SCHEMA[c] for c in ROW_COLUMNS), *(T.StructField(c, T.LongType()) for c in IDENTITY),
+    T.StructField("day", T.DateType()), T.StructField("load", T.LongType())])
+
+
+def history_table(path: str) -> PartitionedTable:
+    """The rows seen so far, by day and by the micro-batch that brought them."""
+    return PartitionedTable(os.path.join(path, "history"), HISTORY_SCHEMA, ("day", "load"))
+
+
+def _neighbours(history: DataFrame, new: DataFrame, seconds: int) -> DataFrame:
+    """Earlier rows of the same cards in the same stretch of ``seconds`` as a new row, or in one beside it."""
+    stretch = F.floor(F.unix_seconds("timestamp") / seconds)
+    around = new.select("user_id", F.explode(F.sequence(stretch - 1, stretch + 1)).alias("stretch")).distinct()
+    return history.withColumn("stretch", stretch).join(around, ["user_id", "stretch"], "left_semi").drop("stretch")
+
+
+def take_in(rows: DataFrame, batch: int, path: str, config: RiskConfig = DEFAULT_CONFIG) -> None:
+    """Add a micro-batch to the history under ``path`` and log the alerts that it brings or changes.
+
+    A batch that was stored before its run stopped is not stored again.
     """
-    horizon_days = lateness_days + margin_days
-    rows = tx_stream.withWatermark("timestamp", f"{horizon_days} days").select(
-        "user_id", "timestamp", F.unix_micros("timestamp").alias("ts_us"), "transaction_id", "amount",
-        F.unix_micros("landed_at").alias("landed_us"), "source_file", "merchant", "merchant_category",
-        "country", "card_present", "is_fraud", "fraud_reason",
-    )
-    if hot_users is not None:
-        rows = rows.join(F.broadcast(hot_users.select("user_id", F.lit(True).alias("__hot"))), "user_id", "left")
-        bucket = F.when(F.col("__hot"), F.floor(F.col("ts_us") / F.lit(bucket_seconds * 1_000_000)))
-        rows = rows.withColumn("bucket", F.coalesce(bucket, F.lit(WHOLE)).cast("long")).drop("__hot")
-    else:
-        rows = rows.withColumn("bucket", F.lit(WHOLE).cast("long"))
-    ship_package(tx_stream.sparkSession)
-    fn = make_state_function(config.rapid_minutes, horizon_days, bucket_seconds)
-    return rows.groupBy("user_id", "bucket").applyInPandasWithState(
-        fn, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def append_events(events: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append row versions to a Parquet log, exactly once across restarts."""
-    writer = (
-        events.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-        .outputMode("append").option("path", path)
-    )
+    spark, table = rows.sparkSession, history_table(path)
+    if not any(load == batch for _, load in table.partitions(spark)):
+        table.replace(rows.select(*ROW_COLUMNS).withColumn("batch", F.lit(batch).cast("long")).withColumn(
+            "row_number", F.monotonically_increasing_id()).withColumn("day", F.to_date("timestamp")).withColumn(
+            "load", F.col("batch")))
+    days = {day for day, load in table.partitions(spark) if load == batch}
+    if not days:
+        return
+    days |= {day + timedelta(days=n) for day in days for n in (-1, 1)}
+    stored = table.read(spark).where(F.col("day").isin(sorted(days)))
+    new, seconds = stored.where(F.col("batch") == batch), round(config.rapid_minutes * 60)
+    both = new.unionByName(_neighbours(stored.where(F.col("batch") < batch), new, seconds))
+    both = with_recent_previous(both, "user_id", "timestamp", (*GAP_TIE_BREAKERS, *IDENTITY),
+                                F.struct("timestamp", "batch"), seconds, "previous")
+    gaps = both.where((F.col("batch") == batch) | (F.col("previous.batch") == batch)).withColumn(
+        "mins_since_last_txn", minutes_between("previous.timestamp", "timestamp"))
+    gaps.where(is_rapid("mins_since_last_txn", config.rapid_minutes)).select(
+        *IDENTITY, "mins_since_last_txn", "transaction_id", "user_id", "timestamp", "amount", "country", "merchant",
+    ).write.mode("append").parquet(os.path.join(path, "alerts"))
+
+
+def detect(tx_stream: DataFrame, path: str, checkpoint: str, config: RiskConfig = DEFAULT_CONFIG,
+           available_now: bool = True) -> StreamingQuery:
+    """Keep history and alerts under ``path`` up to date with a cleaned stream; both belong to one checkpoint."""
+    writer = tx_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda rows, batch: take_in(rows, batch, path, config))
     q = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
         q.awaitTermination()
     return q
 
 
-def current_rapid_alerts(events: DataFrame, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The latest version of each row, kept when rapid, in the batch rule's columns.
+def compact_history(spark: SparkSession, path: str, most_loads: int = 50) -> None:
+    """Merge the loads of each day that has more than ``most_loads``, between two runs of the stream.
 
-    For hot cards, the first row of each time bucket takes its gap from the
-    last time of the card's previous non-empty bucket (a window over the
-    card's bucket summaries, one row per bucket).
+    The last load stays apart, as its micro-batch may have to be repeated.
     """
-    keys = ["user_id", "row_key"]
-    latest = events.groupBy(*keys).agg(
-        F.max_by(F.struct(*[c for c in events.columns if c not in keys]), F.col("version")).alias("r")
-    ).select(*keys, "r.*")
-    rows = latest.filter(F.col("kind") == "row")
-    buckets = latest.filter(F.col("kind") == "bucket")
-    links = buckets.select(
-        "user_id", F.col("first_key").alias("row_key"),
-        F.lag("last_us").over(Window.partitionBy("user_id").orderBy("bucket")).alias("prev_last_us"),
-    )
-    gap = F.coalesce(
-        F.col("mins_since_last_txn"),
-        F.round((F.col("ts_us") - F.col("prev_last_us")) / F.lit(60_000_000.0), 2),
-    )
-    joined = rows.join(links, keys, "left").withColumn("gap", gap)
-    return joined.filter(F.coalesce(F.col("gap") < F.lit(config.rapid_minutes), F.lit(False))).select(
-        "transaction_id", "user_id", F.timestamp_micros("ts_us").alias("timestamp"), "amount", "country",
-        "merchant", F.col("gap").alias("mins_since_last_txn"), F.lit(True).alias("is_rapid_succession"),
-        F.lit("RAPID_SUCCESSION").alias("fraud_reason"), F.lit(1).alias("is_fraud"),
-    )
-
-
-def read_events(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    table, loads = history_table(path), defaultdict(list)
+    for day, load in table.partitions(spark):
+        loads[day].append(load)
+    last = max((max(found) for found in loads.values()), default=0)
+    old = {day: [n for n in found if n < last] for day, found in loads.items()}
+    merged = [(day, n) for day, found in old.items() if len(found) > most_loads for n in found]
+    if merged:
+        days = sorted({day for day, _ in merged})
+        rows = table.read(spark).where(F.col("day").isin(days) & (F.col("load") < last))
+        table.replace(rows.withColumn("load", F.lit(-1).cast("long")).repartition("day"),
+                      emptied=[p for p in merged if p[1] != -1])
+
+
+def current_rapid_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """Each rapid row with its current gap, in the batch rule's columns."""
+    rest = ("transaction_id", "user_id", "timestamp", "amount", "country", "merchant")
+    schema = T.StructType([HISTORY_SCHEMA[c] for c in IDENTITY] + [T.StructField("mins_since_last_txn", T.DoubleType())] + [
+        HISTORY_SCHEMA[c] for c in rest])
+    alerts = read_or_empty(spark, os.path.join(path, "alerts"), schema)
+    closest = alerts.groupBy(*IDENTITY).agg(F.min(F.struct("mins_since_last_txn", *rest)).alias("row"))
+    return closest.select(*[f"row.{c}" for c in rest], "row.mins_since_last_txn").withColumns({
+        "is_rapid_succession": F.lit(True), "fraud_reason": F.lit("RAPID_SUCCESSION"), "is_fraud": F.lit(1)})

@@ -17,9 +17,11 @@ import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from txnrisk.llm.columns import text_or_empty
+from txnrisk.llm.columns import text_or_empty, with_computed
 from txnrisk.llm.stored import stored
+from txnrisk.llm.text_blocks import utf8_blocks
 from txnrisk.session import run_dir
 
 LEAST_DOCUMENTS = 30
@@ -30,13 +32,25 @@ UNIT, ADDED = 1_000_000_000, 5
 MOST_TERMS = 4_000_000
 #: Terms that are compared between sources in one group.
 BLOCK = 4096
-SEPARATORS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
-
-def terms_of(text: Column) -> Column:
-    """Runs of ASCII letters and non-ASCII characters, with A-Z in lower case."""
-    return F.array_remove(F.split(F.translate(text, CAPITALS, CAPITALS.lower()), SEPARATORS), "")
+#: What each byte of a text becomes: A-Z in lower case, all other ASCII characters but letters a space.
+FOLDED = np.array([b if b > 127 or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256)], np.uint8)
+
+
+def folded(texts: pa.Array) -> pa.Array:
+    """The terms of each text with single spaces between: runs of ASCII letters and non-ASCII characters, A-Z in lower case."""
+    found = [pa.array([], pa.string())]
+    for _, data, offsets in utf8_blocks(texts):
+        data = FOLDED[data]
+        keep = data != 32
+        begins = keep.copy()
+        begins[1:] &= ~keep[:-1]
+        begins[offsets[:-1][offsets[:-1] < len(data)]] = True
+        begins = np.flatnonzero(begins & keep)
+        text = np.searchsorted(offsets, begins, side="right")
+        keep[begins[1:][text[1:] == text[:-1]] - 1] = True  # the space before each further term of a text
+        ends = np.concatenate([[0], np.cumsum(keep)])[offsets].astype(np.int32)
+        found.append(pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(data[keep])))
+    return pa.concat_arrays(found)
 
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,20 +97,25 @@ def term_counts(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, most_te
     a kept term have no rows.
     """
     spark = docs.sparkSession
-    rows = docs.select(text_or_empty("lang").alias("lang"), text_or_empty("source").alias("source"),
-                       terms_of(text_or_empty("text")).alias("terms"))
+    rows = with_computed(docs.select(
+        text_or_empty("lang").alias("lang"), text_or_empty("source").alias("source"), F.col("text").cast("string")),
+        "text", "terms", T.StringType(), folded).drop("text")
     # One folder for each language, so that each is read on its own.
     path = run_dir(spark, "terms")
     rows.withColumn("folder", F.hex(F.encode("lang", "UTF-8"))).withColumn(
         "folder", F.concat(F.lit("l"), "folder")).write.partitionBy("folder").parquet(path)
-    rows = spark.read.schema("lang string, source string, terms array<string>, folder string").parquet(path)
-    languages = rows.groupBy("folder", "lang").agg(F.count(F.lit(1)).alias("documents")).where(
-        F.col("documents") >= least_documents).orderBy("folder").collect()  # a row for each language
+    rows = spark.read.schema("lang string, source string, terms string, folder string").parquet(path)
+    n_terms = 1 + F.octet_length("terms") - F.octet_length(F.replace("terms", F.lit(" "), F.lit("")))
+    languages = rows.groupBy("folder", "lang").agg(F.count(F.lit(1)).alias("documents"), F.sum(n_terms).alias("n")).where(
+        F.col("documents") >= least_documents).orderBy("folder")
     counts = spark.createDataFrame([], "lang string, source string, term string, n long")
-    for folder, lang, _ in languages:
-        own = rows.where(F.col("folder") == folder).select("source", "terms")
-        distinct = own.select(F.explode("terms").alias("t")).agg(F.approx_count_distinct("t")).first()[0]
-        for part in _counts_of_language(own, 1 + distinct // most_terms, least_documents):
+    for folder, lang, _, n in languages.collect():  # a row for each language
+        own = rows.where((F.col("folder") == folder) & (F.col("terms") != "")).select(
+            "source", F.split("terms", " ").alias("terms"))
+        most = n // least_documents  # kept terms, each of which occurs that often
+        if most > most_terms:
+            most = own.select(F.explode("terms").alias("t")).agg(F.approx_count_distinct("t")).first()[0]
+        for part in _counts_of_language(own, 1 + most // most_terms, least_documents):
             counts = counts.union(part.select(F.lit(lang).alias("lang"), "source", "term", "n"))
     return counts
 

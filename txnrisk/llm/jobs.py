@@ -19,7 +19,7 @@ from txnrisk.llm.secret_scan import find_secrets
 from txnrisk.llm.shards import shard_documents
 from txnrisk.llm.source_divergence import source_divergence
 from txnrisk.llm.stored import stored
-from txnrisk.llm.tokenizer import decode_documents, encode_documents
+from txnrisk.llm.tokenizer import encode_documents
 from txnrisk.llm.toxicity import fit_toxicity, score_toxicity
 from txnrisk.llm.vector_codes import encode_vectors
 from txnrisk.llm.vector_duplicates import near_duplicate_vectors
@@ -47,7 +47,7 @@ def _span_text(spans: str) -> Column:
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every text and decode it again, with digests of the ids and of the decoded text."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    docs = decode_documents(encode_documents(docs, default_tokenizer()).select("doc_id", "token_ids"), default_tokenizer())
+    docs = encode_documents(docs, default_tokenizer(), decoded="decoded")
     return docs.select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

@@ -18,9 +18,10 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnrisk.llm.columns import with_computed
+from txnrisk.llm.columns import quoted, with_computed
 
 # The split that byte-level BPE vocabularies of this kind are trained on.
 WORD = regex.compile(r" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -28,8 +29,10 @@ WORD = regex.compile(r" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\p{White_Spac
 # No word holds white space after another character, so a text may be cut there.
 CUT = regex.compile(r"\P{White_Space}(?=\p{White_Space})")
 PIECE_CHARS = 1 << 20
+#: Characters of texts that are encoded together.
+BLOCK_CHARS = 1 << 22
 #: Known words that a process keeps before it starts afresh.
-MOST_WORDS = 600_000
+MOST_WORDS = 300_000
 
 
 def _byte_characters() -> dict[str, int]:
@@ -186,18 +189,46 @@ def load_tokenizer(path: str) -> BytePairTokenizer:
     return BytePairTokenizer(path)
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, text: str = "text", tokens: str = "token_ids") -> DataFrame:
+def _blocks(texts: pa.Array) -> Iterator[list[str]]:
+    """Runs of texts of about ``BLOCK_CHARS``; null texts count as empty."""
+    block, size = [], 0
+    for text in texts:
+        block.append(text.as_py() or "")
+        size += len(block[-1])
+        if size >= BLOCK_CHARS:
+            yield block
+            block, size = [], 0
+    yield block
+
+
+def encode_documents(docs: DataFrame, tokenizer_path: str, text: str = "text", tokens: str = "token_ids",
+                     decoded: str | None = None) -> DataFrame:
     """Add the token ids of a text column, as packed little-endian unsigned 32-bit integers.
 
-    Null texts count as empty, and an empty text has no tokens. A column
-    already named as the result is replaced. ``tokenizer_path`` must be
-    readable on every executor.
+    Null texts count as empty, and an empty text has no tokens. With
+    ``decoded``, a column of that name gets the text that the ids decode to,
+    in the same pass. Columns already named as the results are replaced.
+    ``tokenizer_path`` must be readable on every executor.
     """
-    def encode(texts: pa.Array) -> list[bytes]:
+    def encode(texts: pa.Array) -> pa.Array:
         tokenizer = load_tokenizer(tokenizer_path)
-        return [ids.tobytes() for ids in tokenizer.encode_batch([t or "" for t in texts.to_pylist()])]
-
-    return with_computed(docs, text, tokens, T.BinaryType(), encode)
+        ids, back = [pa.array([], pa.binary())], [pa.array([], pa.string())]
+        for block in _blocks(texts):
+            found = list(tokenizer.encode_batch(block))
+            ids.append(pa.array([x.tobytes() for x in found], pa.binary()))
+            if decoded:
+                back.append(pa.array([tokenizer.decode(x) for x in found], pa.string()))
+        ids = pa.concat_arrays(ids)
+        return pa.StructArray.from_arrays([ids, pa.concat_arrays(back)], ["ids", "text"]) if decoded else ids
+
+    if not decoded:
+        return with_computed(docs, text, tokens, T.BinaryType(), encode)
+    both = T.StructType([T.StructField("ids", T.BinaryType()), T.StructField("text", T.StringType())])
+    rest = [c for c in docs.columns if c not in (tokens, decoded)]
+    found = with_computed(docs.select(F.struct(*quoted(*docs.columns)).alias("row"), F.col(quoted(text)[0]).alias("text")),
+                          "text", "found", both, encode)
+    return found.select(*[F.col("row")[c].alias(c) for c in rest], F.col("found.ids").alias(tokens),
+                        F.col("found.text").alias(decoded))
 
 
 def decode_documents(docs: DataFrame, tokenizer_path: str, tokens: str = "token_ids", text: str = "decoded") -> DataFrame:

@@ -15,7 +15,7 @@ from txnrisk.llm.mixture import mix_sources
 from txnrisk.llm.near_duplicates import drop_near_duplicates
 from txnrisk.llm.secret_scan import redact_secrets
 from txnrisk.llm.stored import stored
-from txnrisk.llm.tokenizer import decode_documents, encode_documents
+from txnrisk.llm.tokenizer import encode_documents
 from txnrisk.llm.toxicity import fit_toxicity, score_toxicity
 from txnrisk.plans.tables import table_path
 
@@ -45,9 +45,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the token ids; the text becomes what they decode to, so that both agree."""
-    encoded = encode_documents(docs, default_tokenizer())
-    decoded = decode_documents(encoded.drop("text"), default_tokenizer(), text="text")
-    return decoded.select(*docs.columns, (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids")
+    return encode_documents(docs, default_tokenizer(), decoded="text").select(*docs.columns, (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids")
 
 
 STAGES = [

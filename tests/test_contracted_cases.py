@@ -6,7 +6,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from txnrisk.config import RiskConfig
 from txnrisk.functions.parse import parse_amount
 from txnrisk.operators import profile, rules
 from txnrisk.plans import streams

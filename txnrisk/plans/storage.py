@@ -7,8 +7,6 @@ what it returns is what a downstream reader sees.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

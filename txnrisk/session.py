@@ -69,23 +69,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared working folder for one run of a job."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (once per session).
-
-    Needed by the jobs whose Python functions run on executors. On a cluster
-    the package is usually shipped with ``--py-files``; this covers sessions
-    where it is only on the driver's path.
-    """
-    sc = spark.sparkContext
-    if sc.getConf().get("spark.txnrisk.shipped", "") == "1" or getattr(sc, "_txnrisk_shipped", False):
-        return
-    import shutil
-
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    # The archive lies on the driver only for Spark to send it to the executors.
-    base = tempfile.mkdtemp(prefix="txnrisk-pyfiles-")
-    archive = shutil.make_archive(os.path.join(base, "txnrisk"), "zip", os.path.dirname(pkg_dir), "txnrisk")
-    sc.addPyFile(archive)
-    sc._txnrisk_shipped = True

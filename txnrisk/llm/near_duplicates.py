@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.components import connected_components
+from txnrisk.llm.components import connected_components, joined_components
 from txnrisk.llm.shingles import MinHasher, minima_bytes, pack_set, set_digest, shingle_hashes, unpack_set
 from txnrisk.llm.stored import stored
 from txnrisk.llm.text_blocks import utf8_blocks
@@ -192,9 +192,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     first = stored(alike.groupBy("a").agg(F.slice(F.sort_array(F.collect_list("to")), 1, FIRST_LINKS).alias("to"))
                    .select("a", F.explode("to.b").alias("b")), "first-links")
     links = stored(_confirm(first, sets), "confirmed")
-    between = _between_classes(near_sets, connected_components(links, "a", "b")).join(first, ["a", "b"], "left_anti")
-    links = links.union(stored(_confirm(between, sets), "confirmed"))
-    classes = connected_components(links, "a", "b")
+    classes = stored(connected_components(links, "a", "b"), "first-classes")
+    between = _between_classes(near_sets, classes).join(first, ["a", "b"], "left_anti")
+    classes = joined_components(classes, stored(_confirm(between, sets), "confirmed"), "a", "b")
 
     by_set = stored(reps.select("set_key", "node").join(classes, "node", "left").select(
         "set_key", F.coalesce("component", "node").alias("component_id")), "classes-by-set")

@@ -28,7 +28,9 @@ DISCOUNT = 0.75
 #: Expressions in one lookup table at about most. If there are more, texts are read once for each table.
 TABLE_GRAMS = 1 << 21
 TOP_WORDS = 6
-#: Labelled documents that the calibration is fitted on at most; the language models use all others.
+#: Labelled documents that the class counts of the language models come from at most.
+CLASS_ROWS = 100_000
+#: Further labelled documents that the calibration is fitted on at most.
 CALIBRATION_ROWS = 20_000
 FLUSH_GRAMS = 4_000_000
 
@@ -90,23 +92,23 @@ def _look_up(table: tuple[np.ndarray, np.ndarray], grams: np.ndarray) -> np.ndar
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(toxic, text) to counts of byte grams by class."""
+    """(toxic, text) to counts of byte grams by class; texts without a label add their grams with counts of zero."""
     def merged(parts: list) -> tuple[np.ndarray, np.ndarray]:
         keys, inverse = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
         return keys, np.bincount(inverse, np.concatenate([n for _, n in parts]), len(keys))
 
     def rows(parts: list) -> pa.RecordBatch:
         keys, counts = merged(parts)
-        counts, toxic = counts.astype(np.int64), keys & 1 == 1
-        return pa.RecordBatch.from_arrays([pa.array(keys >> 1), pa.array(np.where(toxic, counts, 0)),
-                                           pa.array(np.where(toxic, 0, counts))], ["gram", "toxic", "ordinary"])
+        counts, kind = counts.astype(np.int64), keys & 3
+        return pa.RecordBatch.from_arrays([pa.array(keys >> 2), pa.array(np.where(kind == 1, counts, 0)),
+                                           pa.array(np.where(kind == 0, counts, 0))], ["gram", "toxic", "ordinary"])
 
     parts, held = [], 0
     for batch in batches:
-        labels = np.asarray(batch.column(0))
+        labels = np.asarray(batch.column(0).fill_null(2))
         for row, data, offsets in utf8_blocks(batch.column(1)):
             toxic = np.repeat(labels[row:row + len(offsets) - 1], np.diff(offsets))
-            parts.append(np.unique(_byte_grams(data, offsets) * 2 + toxic, return_counts=True))
+            parts.append(np.unique(_byte_grams(data, offsets) * 4 + toxic, return_counts=True))
             held += len(parts[-1][0])
             if held > FLUSH_GRAMS:
                 parts = [merged(parts)]
@@ -119,7 +121,10 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _evidence(grams: DataFrame) -> DataFrame:
-    """(gram, evidence): log ratio of a byte's probability after its context in toxic and in ordinary texts."""
+    """(gram, evidence): log ratio of a byte's probability after its context in toxic and in ordinary texts.
+
+    All grams shape the shared backoff; those with a count in a class get evidence.
+    """
     def of_context(column: str) -> Window:
         return Window.partitionBy(F.shiftright(column, 8))  # a context has 256 continuations at most
 
@@ -142,6 +147,7 @@ def _evidence(grams: DataFrame) -> DataFrame:
         backoff = level.select(F.col("g").alias("tail"), (
             (F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col("kinds") * lower) / F.col("all")).alias("p"))
 
+    grams = grams.where("toxic + ordinary > 0")
     w = of_context("gram")
     shared = DISCOUNT * F.count(F.lit(1)).over(w) / F.sum(F.col("toxic") + F.col("ordinary")).over(w)
     def likelihood(count: str):
@@ -235,15 +241,22 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1).
 
-    Rows with a null label teach nothing. Three quarters of the labelled
-    documents, all of them, go into the language models, which Spark counts
-    and smooths; the calibration uses at most ``CALIBRATION_ROWS`` of the
-    rest. Without labels of both kinds every text gets the same low score.
+    Rows with a null label teach nothing. The shared backoff counts come from
+    every text, labelled or not. The counts of the two classes come from at
+    most ``CLASS_ROWS`` labelled documents and the calibration from at most
+    ``CALIBRATION_ROWS`` others, both chosen by a hash of their ids, so that
+    the labels can be sent to the texts and no text is moved. Without labels
+    of both kinds every text gets the same low score.
     """
     labels = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("long").alias("toxic")) \
         .withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(4)))
+
+    def chosen(part: str, rows: int) -> DataFrame:
+        return F.broadcast(labels.where(part).orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(rows)
+                           .select("doc_id", "toxic"))
+
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    grams = docs.join(labels.where("part > 0"), "doc_id").select("toxic", "text").mapInArrow(
+    grams = docs.join(chosen("part > 0", CLASS_ROWS), "doc_id", "left").select("toxic", "text").mapInArrow(
         _count_grams, "gram long, toxic long, ordinary long")
     grams = stored(grams.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "grams")
 
@@ -254,8 +267,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         tables.append(docs.sparkSession.sparkContext.broadcast(
             _lookup_table(part["gram"].to_numpy(), part["evidence"].to_numpy())))
 
-    sample = labels.where("part = 0").orderBy(F.xxhash64("doc_id")).limit(CALIBRATION_ROWS).select("doc_id", "toxic")
-    features = _with_judged(docs.join(F.broadcast(sample), "doc_id"), "text", tables, "features",
+    features = _with_judged(docs.join(chosen("part = 0", CALIBRATION_ROWS), "doc_id"), "text", tables, "features",
                             T.ArrayType(T.DoubleType()), list).select("toxic", "features").toArrow()
     y = features["toxic"].to_numpy().astype(float)
     if not 0 < y.sum() < len(y):

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -10,10 +9,6 @@ from txnrisk.session import build_session
 def spark():
     s = build_session("local[4]", app_name="txnrisk-tests", shuffle_partitions=8,
                       extra={"spark.driver.memory": "4g"})
-    if not s.conf.get("spark.checkpoint.dir", None):
-        d = tempfile.mkdtemp(prefix="txnrisk-tests-")
-        s.conf.set("spark.checkpoint.dir", d)
-        s.sparkContext.setCheckpointDir(d)
     yield s
     s.stop()
 

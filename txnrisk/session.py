@@ -53,10 +53,9 @@ def work_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
-    d = tempfile.mkdtemp(prefix="txnrisk-")
-    spark.conf.set("spark.checkpoint.dir", d)
-    spark.sparkContext.setCheckpointDir(d)
-    return d
+    # Spark fixes the setting at start, so the new folder is kept by the context only.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="txnrisk-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

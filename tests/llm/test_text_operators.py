@@ -12,8 +12,9 @@ import pyarrow as pa
 import pytest
 
 from txnrisk.llm import language, private_data, secret_scan, toxicity
-from txnrisk.llm.fingerprints import fingerprint_documents, with_last_quarter_replaced
+from txnrisk.llm.fingerprints import FUNCTIONS, fingerprint_documents, fingerprints, with_last_quarter_replaced
 from txnrisk.llm.language import fit_languages, identify_languages
+from txnrisk.llm.shingles import MinHasher
 from txnrisk.llm.tokenizer import BytePairTokenizer, decode_documents, encode_documents
 from txnrisk.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -191,3 +192,9 @@ def test_fingerprints_follow_the_next_document(spark):
     assert {i: x.class_id for i, x in found.items()} == {i: alike.get(i, i) for i in ids}
     assert found[ids[0]].near_edited > 0.3 > found[ids[0]].near_next
     assert fingerprint_documents(docs.limit(0)).count() == 0 and fingerprint_documents(docs.limit(1)).count() == 1
+
+
+def test_different_short_texts_have_different_fingerprints():
+    found = fingerprints(pa.array([f"short text {i}" for i in range(3000)]), MinHasher(FUNCTIONS))
+    assert len(np.unique(found, axis=0)) == 3000
+    assert (found[:-1] == found[1:]).mean() < 0.01

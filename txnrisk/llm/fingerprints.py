@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.near_duplicates import near_duplicate_classes
-from txnrisk.llm.shingles import MinHasher, shingle_hashes
+from txnrisk.llm.shingles import MinHasher, minima_bytes, shingle_hashes
 from txnrisk.llm.text_blocks import utf8_blocks
 
 FUNCTIONS = 128
@@ -20,11 +20,11 @@ CHANCE = 1 / 256
 
 
 def fingerprints(texts: pa.Array, hasher: MinHasher) -> np.ndarray:
-    """One row of bytes for each text: the lowest byte of each hash minimum over its five-word shingles."""
+    """One row of bytes for each text: a mixed byte of each hash minimum over its five-word shingles."""
     rows = [np.empty((0, FUNCTIONS), np.uint8)]
     for _, data, offsets in utf8_blocks(texts):
         hashes, begin = shingle_hashes(data, offsets)
-        rows.append(np.array([hasher.minima(hashes[i:j]) for i, j in zip(begin[:-1], begin[1:])]).astype(np.uint8))
+        rows.append(np.array([minima_bytes(hasher.minima(hashes[i:j])) for i, j in zip(begin[:-1], begin[1:])]))
     return np.concatenate(rows)
 
 

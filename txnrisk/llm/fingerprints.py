@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.near_duplicates import near_duplicate_classes
 from txnrisk.llm.shingles import MinHasher, minima_bytes, shingle_hashes
+from txnrisk.llm.stored import stored
 from txnrisk.llm.text_blocks import utf8_blocks
 
 FUNCTIONS = 128
@@ -55,9 +56,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([
             rows["doc_id"].combine_chunks().take(pa.array(own)),
             pa.array([len(texts[i]) for i in own], pa.int64()),
-            pa.array([hashlib.sha256(t.encode("utf-8", "surrogatepass")).hexdigest() for t in edited], pa.string()),
-            pa.array([prints[i].tobytes().hex() for i in own], pa.string()),
-            pa.array([x.tobytes().hex() for x in changed], pa.string()),
+            pa.array([hashlib.sha256(t.encode("utf-8", "surrogatepass")).digest() for t in edited], pa.binary()),
+            pa.array([prints[i].tobytes() for i in own], pa.binary()), pa.array([x.tobytes() for x in changed], pa.binary()),
             pa.array(likeness(prints[own], changed)), pa.array(likeness(prints[own], prints[own + 1])),
         ], ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 
@@ -79,8 +79,17 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     the Jaccard similarity of their full shingle sets is confirmed. It is
     null for rows without a doc_id.
     """
+    # The comparison is stored first, so that its shuffled texts are gone before the search for alike ones.
+    compared = stored(_compared_with_next(docs), "fingerprints")
     classes = near_duplicate_classes(docs.where("doc_id is not null")).groupBy("doc_id").agg(
         F.min("component_id").alias("class_id"))
+    in_hex = [F.lower(F.hex(c)).alias(c) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")]
+    return compared.join(classes, "doc_id", "left").select(
+        "doc_id", "n_chars", *in_hex, "near_edited", "near_next", "class_id")
+
+
+def _compared_with_next(docs: DataFrame) -> DataFrame:
+    """Each document's row of ``_compare``."""
     spark = docs.sparkSession
     key = F.coalesce(F.col("doc_id"), F.lit(-2**63))
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"), key.alias("key"))
@@ -97,8 +106,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     else:
         docs = docs.withColumn("to", F.lit(False))
     order = ["part", "to", "key", "text"]
-    compared = docs.repartition("part").sortWithinPartitions(*order).select(
+    return docs.repartition("part").sortWithinPartitions(*order).select(
         (~F.col("to")).alias("own"), "doc_id", "text").mapInArrow(
-        _compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+        _compare, "doc_id long, n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, "
                   "near_edited double, near_next double")
-    return compared.join(classes, "doc_id", "left")

@@ -178,11 +178,12 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         .repartitionByRange(*order).sortWithinPartitions(*order) \
         .select("band", "node").mapInArrow(_neighbours, "a long, b long").distinct()
     near = stored(near, "neighbours")
-    nodes = near.select(F.col("a").alias("node")).union(near.select("b")).distinct()
+    # Stored alone, the ids are small enough to be sent to the texts, unless there are very many.
+    nodes = stored(near.select(F.col("a").alias("node")).union(near.select("b")).distinct(), "near-nodes")
     near_sets = stored(reps.select("node", "bands").join(nodes, "node").mapInArrow(
         _with_sketches, "node long, bands array<long>, sketch array<long>"), "near-sets")
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
-    sets = stored(texts.join(near_sets.select("node"), "node", "left_semi").dropDuplicates(["node"])
+    sets = stored(texts.join(nodes, "node", "left_semi").dropDuplicates(["node"])
                   .mapInArrow(_packed_sets, "node long, shingles binary"), "shingles")
 
     sketches = near_sets.select("node", "sketch")

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from txnrisk.schema import SOURCE_COLUMNS
+from txnrisk.sources import catalog
 from txnrisk.sources.catalog import discover_csv_table
 from txnrisk.sources.raw import read_raw_csv
 
@@ -36,3 +37,16 @@ def test_types_are_found_by_header_name_over_all_files(spark, tmp_path):
     assert dict(table.dtypes) == types
     rows = sorted(map(tuple, table.select("id", "amount", "at", "note").collect()))
     assert rows == [(1, 2.0, dt.datetime(2024, 1, 1, 10), "5"), (3_000_000_000, 2.5, None, "x\ny")]
+
+
+def test_first_rows_rule_types_out_and_later_rows_still_count(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(catalog, "FIRST_ROWS", 10)
+    lines = [f"{n},1f{n}-a,{n},," for n in range(50)]
+    lines[25:25] = ["3000000000,b,x,2.5,", ",c,,,"]
+    (tmp_path / "a.csv").write_text("\n".join(["id,code,mixed,late,none", *lines]))
+    tried = []
+    fit = catalog._types_that_fit
+    monkeypatch.setattr(catalog, "_types_that_fit", lambda values, types: tried.append(types) or fit(values, types))
+    table = discover_csv_table(spark, str(tmp_path), "found_step_by_step")
+    assert dict(table.dtypes) == {"id": "bigint", "code": "string", "mixed": "string", "late": "double", "none": "string"}
+    assert tried[1]["c1"] == [] and "double" in tried[1]["c2"] and table.count() == 52

@@ -83,3 +83,17 @@ def test_rows_count_however_late_they_land(spark, tmp_path):
             key = ["transaction_id", "timestamp", "mins_since_last_txn"]
             assert sorted(map(tuple, found.select(key).collect())) == sorted(map(tuple, wanted.select(key).collect()))
             assert wanted.count() > 1
+
+
+IN_SMALL_FILES = {
+    "stream_fraud_kpis": reports.FRAUD_KPIS_SQL,
+}
+
+
+@pytest.mark.parametrize("name", IN_SMALL_FILES)
+def test_landing_files_stay_small_however_much_lands(spark, small_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(streams, "run_dir", lambda spark, name: str(tmp_path))
+    monkeypatch.setattr(streams, "ROWS_PER_FILE", 50, raising=False)
+    assert_same(getattr(streams, name)(spark, small_dir), duck(small_dir), IN_SMALL_FILES[name])
+    lines = [len(f.read_text().splitlines()) for f in tmp_path.glob("landing/wave-*/*.csv")]
+    assert sum(lines) > 1000 and max(lines) <= 101

@@ -87,6 +87,7 @@ def test_rows_count_however_late_they_land(spark, tmp_path):
 
 IN_SMALL_FILES = {
     "stream_fraud_kpis": reports.FRAUD_KPIS_SQL,
+    "stream_daily_fraud": jobs.DAILY_FRAUD_WINDOWS_SQL,
 }
 
 

@@ -136,3 +136,17 @@ def test_discover_raw_schema_registers_table(spark, small_dir):
     assert df.columns[:3] == ["transaction_id", "user_id", "timestamp"]
     assert spark.catalog.tableExists("raw")
     assert df.count() == tables.raw_transactions(spark, small_dir).count()
+
+
+def test_new_files_are_picked_without_a_shuffle_of_all_landed_rows(spark, small_dir, tmp_path, monkeypatch):
+    landed, picked, write = tables.raw_transactions(spark, small_dir), [], incremental.write_batch
+    monkeypatch.setattr(incremental, "write_batch", lambda new, *rest: picked.append(new) or write(new, *rest))
+    monkeypatch.setattr(incremental, "run_dir", lambda spark, name: str(tmp_path / name), raising=False)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "60000")  # less than the landed rows, more than a list of files
+    try:
+        incremental.load_new_files(spark, landed, str(tmp_path / "table"))
+        plan = picked[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert incremental.read_committed(spark, str(tmp_path / "table")).count() > 1000

@@ -27,6 +27,7 @@ from pyspark.sql.utils import AnalysisException
 from txnrisk.config import DEFAULT_CONFIG, RiskConfig
 from txnrisk.operators.clean import process
 from txnrisk.schema import PROCESSED_COLUMNS
+from txnrisk.session import run_dir
 from txnrisk.sources.processed import read_processed, write_processed
 
 log = logging.getLogger(__name__)
@@ -92,14 +93,19 @@ def load_new_files(spark: SparkSession, landed: DataFrame, table_path: str,
 
     A file of which more rows have landed since it was committed is loaded
     again as a whole, and its new batch takes the place of the earlier one.
+    The list of files to load is stored, so that the planner knows how short
+    it is and picks their rows without shuffling all landed ones.
     """
-    committed = current_files(read_ledger(spark, table_path)).select("source_file", "raw_rows")
-    complete = landed.groupBy("source_file").agg(F.count(F.lit(1)).alias("landed_rows")).join(
-        committed.withColumnRenamed("source_file", "file"), F.col("source_file").eqNullSafe(F.col("file"))
-    ).where("landed_rows <= raw_rows").select("file")
-    new = landed.join(complete, F.col("source_file").eqNullSafe(F.col("file")), "left_anti")
-    if new.isEmpty():
+    committed = current_files(read_ledger(spark, table_path)).select(
+        F.col("source_file").alias("committed_file"), "raw_rows")
+    found = run_dir(spark, "new-files")
+    landed.groupBy("source_file").agg(F.count(F.lit(1)).alias("landed_rows")).join(
+        committed, F.col("source_file").eqNullSafe(F.col("committed_file")), "left"
+    ).where("raw_rows is null or landed_rows > raw_rows").select(F.col("source_file").alias("file")).write.parquet(found)
+    files = spark.read.parquet(found)
+    if files.isEmpty():
         return {"batch": None, "raw_rows": 0, "dropped_rows": 0, "final_rows": 0}
+    new = landed.join(files, F.col("source_file").eqNullSafe(F.col("file")), "left_semi")
     batch = _new_batch_id()
     counts = write_batch(new, table_path, batch, config)
     commit_batch(new, table_path, batch)

@@ -100,3 +100,20 @@ def test_cents_count_beside_a_huge_amount(spark):
     rows = spark.createDataFrame(rows, RAW).withColumn("amount", F.expr("if(transaction_id = 'a', '1e17', '12.34')"))
     found = {r.transaction_id: r.spend_24h for r in history_features(process(rows)).collect()}
     assert found == {"a": 0.0, "b": 0.0, "c": 12.34}
+
+
+def test_history_features_at_the_ends_of_their_periods_without_a_shuffle_by_transaction(spark):
+    from txnrisk.operators.history import history_features
+
+    # Made-up transactions of one card: a second time, then exactly one day, 30 days, and a second more after the first.
+    start = dt.datetime(2024, 1, 1, 23, 59, 59)
+    after = [0, 0, 86_400, 86_401, 30 * 86_400, 30 * 86_400 + 1]
+    rows = spark.createDataFrame(
+        [(f"t{n}", "U", start + dt.timedelta(seconds=s), 1.5, False, " Shop" if n % 2 else "shop", None) for n, s in enumerate(after)],
+        "transaction_id string, user_id string, timestamp timestamp, amount double, is_fraud boolean, merchant string, country string")
+    table = history_features(rows)
+    assert "hashpartitioning(transaction_id" not in table._jdf.queryExecution().executedPlan().toString()
+    found = [tuple(r)[5:] for r in table.orderBy("transaction_id").collect()]
+    assert found == [
+        (0, 0.0, 0, 0.0, None, True, None), (0, 0.0, 0, 0.0, None, True, None), (2, 3.0, 2, 3.0, 86_400, False, None),
+        (1, 1.5, 3, 4.5, 1, False, None), (0, 0.0, 4, 6.0, 29 * 86_400 - 1, False, None), (1, 1.5, 3, 4.5, 1, False, None)]

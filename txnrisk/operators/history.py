@@ -16,45 +16,42 @@ DAY = 86_400
 MONTH = 30 * DAY
 
 
-def _totals_before(tx: DataFrame) -> DataFrame:
-    """Per transaction: count and spend of its card's earlier rows within a day and 30 days, and the last one's time.
-
-    A total over a period is the card's running total at its end less that at
-    its start. Running totals are taken inside each day and added to those of
-    the days before, so a very busy card is spread over its days. Amounts are
-    summed as decimals, of which no cent gets lost beside a huge one; they count
-    up to 10^25 either way.
+def _changes(tx: DataFrame) -> DataFrame:
+    """What changes a card's totals of the last day and the last 30 days, by card and calendar day (UTC).
+
+    A transaction adds to both totals at its time and leaves each of them one
+    period later, at the same time of another day. A day starts with the totals
+    of the days before it. Only the entries of transactions have a ``row``.
     """
-    second = F.unix_seconds("timestamp")
-    amount = F.greatest(F.least("amount", F.lit(1e25)), F.lit(-1e25)).cast("decimal(38,6)").alias("amount")
-    rows = tx.select("user_id", F.lit(None).cast("string").alias("transaction_id"), F.lit(None).cast("int").alias("back"),
-                     second.alias("at"), F.lit(1).alias("n"), amount, second.alias("last"))
-    asked = tx.select("user_id", "transaction_id", F.explode(F.array(F.lit(0), F.lit(DAY), F.lit(MONTH))).alias("back"),
-                      second.alias("second")).select(
-        "user_id", "transaction_id", "back", (F.col("second") - F.col("back")).alias("at"), F.lit(0).alias("n"),
-        F.lit(0).cast("decimal(38,6)").alias("amount"), F.lit(None).cast("long").alias("last"))
-    both = rows.union(asked).withColumn("day", F.floor(F.col("at") / DAY))
-
-    earlier_days = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = both.groupBy("user_id", "day").agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"),
-                                              F.max("last").alias("last")).select(
-        "user_id", "day", F.coalesce(F.sum("n").over(earlier_days), F.lit(0)).alias("n_before"),
-        F.coalesce(F.sum("amount").over(earlier_days), F.lit(0)).alias("amount_before"),
-        F.max("last").over(earlier_days).alias("last_before"))
-    # Questions stand before the rows of their second, which therefore don't count.
-    so_far = Window.partitionBy("user_id", "day").orderBy("at", "n").rowsBetween(Window.unboundedPreceding, 0)
-    running = both.select("user_id", "day", "transaction_id", "back", F.sum("n").over(so_far).alias("n"),
-                          F.sum("amount").over(so_far).alias("amount"), F.max("last").over(so_far).alias("last")) \
-        .where("back is not null").join(days, ["user_id", "day"])
-
-    def within(total: Column, back: int) -> Column:
-        return F.sum(F.when(F.col("back") == 0, total).when(F.col("back") == back, -total))
-
-    n, amount = F.col("n") + F.col("n_before"), F.col("amount") + F.col("amount_before")
-    return running.groupBy("transaction_id").agg(
-        within(n, DAY).alias("txns_24h"), within(amount, DAY).cast("double").alias("spend_24h"),
-        within(n, MONTH).alias("txns_30d"), within(amount, MONTH).cast("double").alias("spend_30d"),
-        F.max(F.when(F.col("back") == 0, F.coalesce("last", "last_before"))).alias("last"))
+    none, zero = F.lit(0).cast("long"), F.lit(0).cast("decimal(38,6)")
+    entry = ("user_id", "day", "at", "n_day", "amount_day", "n_month", "amount_month", "last", "row")
+    rows = tx.withColumns({
+        "at": F.unix_seconds("timestamp"), "n": F.lit(1).cast("long"),
+        "exact": F.greatest(F.least("amount", F.lit(1e25)), F.lit(-1e25)).cast("decimal(38,6)")}).withColumn(
+        "day", F.floor(F.col("at") / DAY))
+
+    def change(after: int, of_day: int, of_month: int) -> Column:
+        amounts = {1: F.col("exact"), 0: zero, -1: (-F.col("exact")).cast("decimal(38,6)")}
+        row = F.struct("transaction_id", "timestamp", "amount", "is_fraud", "merchant", "country")
+        return F.struct(
+            (F.col("day") + after // DAY).alias("day"), (F.col("at") + after).alias("at"),
+            F.lit(of_day).cast("long").alias("n_day"), amounts[of_day].alias("amount_day"),
+            F.lit(of_month).cast("long").alias("n_month"), amounts[of_month].alias("amount_month"),
+            F.when(F.lit(after == 0), F.col("at")).alias("last"), F.when(F.lit(after == 0), row).alias("row"))
+
+    changes = rows.select("user_id", F.inline(F.array(change(0, 1, 1), change(DAY, -1, 0), change(MONTH, 0, -1))))
+    by_day = Window.partitionBy("user_id").orderBy("day")
+    yesterday, month = by_day.rangeBetween(-1, -1), by_day.rangeBetween(-MONTH // DAY, -1)
+    starts = rows.groupBy("user_id", "day").agg(
+        F.sum("n").alias("n"), F.sum("exact").alias("exact"), F.max("at").alias("last")).select(
+        "user_id", "day", (F.col("day") * DAY - 1).alias("at"),
+        F.coalesce(F.sum("n").over(yesterday), none).alias("n_day"),
+        F.coalesce(F.sum("exact").over(yesterday), zero).alias("amount_day"),
+        F.coalesce(F.sum("n").over(month), none).alias("n_month"),
+        F.coalesce(F.sum("exact").over(month), zero).alias("amount_month"),
+        F.max("last").over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("last"),
+        F.lit(None).cast(changes.schema["row"].dataType).alias("row"))
+    return changes.select(*entry).union(starts.select(*entry))
 
 
 def history_features(tx: DataFrame) -> DataFrame:
@@ -64,20 +61,40 @@ def history_features(tx: DataFrame) -> DataFrame:
     later transactions or of others in the same second. Merchants and
     countries are new if no earlier row has them, whatever case or outer
     spaces; a missing one is neither new nor known.
+
+    Each transaction is shuffled once, by card and day, so a very busy card is
+    spread over its days. What it has to know of other days comes there in short
+    rows: changes of the card's totals, and each merchant's and country's first
+    time. Amounts are summed as decimals, of which no cent gets lost beside a
+    huge one; they count up to 10^25 either way.
     """
-    second = F.unix_seconds("timestamp")
-    out = tx.select("transaction_id", "user_id", "timestamp", "amount", "is_fraud",
-                    *[F.lower(F.trim(c)).alias(c) for c in ("merchant", "country")])
+    tx = tx.select("transaction_id", "user_id", "timestamp", "amount", "is_fraud",
+                   *[F.lower(F.trim(c)).alias(c) for c in ("merchant", "country")])
+    firsts = tx.select("user_id", "timestamp", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("kind"), F.col(c).alias("name")) for c in ("merchant", "country")]))) \
+        .where("name is not null").groupBy("user_id", "kind", "name").agg(F.min("timestamp").alias("first"))
+    first_day = F.floor(F.unix_seconds("first") / DAY).alias("day")
+    entries = _changes(tx).unionByName(firsts.select("user_id", first_day, "kind", "name", "first"), allowMissingColumns=True)
+
+    before = Window.partitionBy("user_id", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    out = entries.select("user_id", "day", "at", "row", "kind", "name", "first", *[
+        f(c).over(before).alias(c) for f, c in (
+            (F.sum, "n_day"), (F.sum, "amount_day"), (F.sum, "n_month"), (F.sum, "amount_month"), (F.max, "last"))]) \
+        .where("row is not null or kind is not null")
     for c in ("merchant", "country"):
-        first = out.where(F.col(c).isNotNull()).groupBy("user_id", c).agg(F.min("timestamp").alias(f"first_{c}"))
-        out = out.join(first, ["user_id", c], "left")
-    return out.join(_totals_before(tx), "transaction_id").select(
-        "transaction_id", "user_id", "timestamp", "amount", "is_fraud",
-        "txns_24h", F.when(F.col("txns_24h") > 0, F.round("spend_24h", 2)).otherwise(0.0).alias("spend_24h"),
-        "txns_30d", F.when(F.col("txns_30d") > 0, F.round("spend_30d", 2)).otherwise(0.0).alias("spend_30d"),
-        (second - F.col("last")).alias("secs_since_previous"),
-        (F.col("timestamp") == F.col("first_merchant")).alias("new_merchant"),
-        (F.col("timestamp") == F.col("first_country")).alias("new_country"))
+        name = F.when(F.col("kind") == c, F.col("name")).otherwise(F.col(f"row.{c}"))
+        same = Window.partitionBy("user_id", "day", c)
+        out = out.withColumn(c, name).withColumn(f"new_{c}", F.when(F.col(c).isNotNull(), F.coalesce(
+            F.col("row.timestamp") == F.max(F.when(F.col("kind") == c, F.col("first"))).over(same), F.lit(False))))
+
+    def spend(n: str, amount: str) -> Column:
+        return F.when(F.col(n) > 0, F.round(F.col(amount).cast("double"), 2)).otherwise(0.0)
+
+    return out.where("row is not null").select(
+        "row.transaction_id", "user_id", "row.timestamp", "row.amount", "row.is_fraud",
+        F.col("n_day").alias("txns_24h"), spend("n_day", "amount_day").alias("spend_24h"),
+        F.col("n_month").alias("txns_30d"), spend("n_month", "amount_month").alias("spend_30d"),
+        (F.col("at") - F.col("last")).alias("secs_since_previous"), "new_merchant", "new_country")
 
 
 def common_purchase_points(tx: DataFrame, directory: DataFrame, days: int = 30) -> DataFrame:
